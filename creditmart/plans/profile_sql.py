@@ -17,8 +17,8 @@ _WIDE = f"(SELECT *, {', '.join(f'fe_mean[{i}] AS fe_{i}_mean' for i in range(1,
 
 def _pair(x: str, y: str) -> str:
     value = "1.0" if x == y else f"COVAR_SAMP({x}, {y}) / (STDDEV_SAMP({x}) * STDDEV_SAMP({y}))"
-    name = '"' + x + "|" + y + '"'
-    return f"CASE WHEN COUNT(*) >= 2 AND STDDEV_SAMP({x}) > 0 AND STDDEV_SAMP({y}) > 0 THEN {value} END AS {name}"
+    corr = f"CASE WHEN COUNT(*) >= 2 AND STDDEV_SAMP({x}) > 0 AND STDDEV_SAMP({y}) > 0 THEN {value} END"
+    return f"{{'col_a': '{x}', 'col_b': '{y}', 'corr': CAST({corr} AS DOUBLE)}}"
 
 
 _PAIRS = ", ".join(_pair(x, y) for x in _MEANS for y in _MEANS)
@@ -26,9 +26,8 @@ _COMPLETE = " AND ".join(f"{m} IS NOT NULL" for m in _MEANS)
 
 FEATURE_MEAN_CORRELATION_SQL = f"""
 WITH c AS (SELECT * FROM {_WIDE} w WHERE {_COMPLETE}),
-a AS (SELECT {_PAIRS} FROM c)
-SELECT split_part(k, '|', 1) AS col_a, split_part(k, '|', 2) AS col_b, v AS corr
-FROM (UNPIVOT INCLUDE NULLS a ON COLUMNS(*) INTO NAME k VALUE v)
+a AS (SELECT [{_PAIRS}] AS pairs FROM c)
+SELECT unnest(pairs, recursive := true) FROM a
 """
 
 LABEL_FEATURE_COVERAGE_SQL = f"""

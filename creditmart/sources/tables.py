@@ -50,8 +50,18 @@ def read_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file; quote-escaped fields round-trip with ``csv_sink``."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    """Read a headed CSV file; fields written by ``csv_sink`` read back exactly.
+
+    An unquoted empty field is NULL and a quoted empty field ``""`` is the
+    empty string (the NULL marker is set to a character that never occurs, so
+    the two stay apart).
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("nullValue", "\u0001")
+        .option("emptyValue", "")
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
