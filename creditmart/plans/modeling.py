@@ -184,7 +184,7 @@ def train_model_version(
     source_dir: str,
     train_date=TRAIN_DATE,
     n_iter: int = 100,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Whole training job; stores model, scaler, feature order and card under the version and verifies a reload."""
     checkpoint_dir(spark)
@@ -193,8 +193,8 @@ def train_model_version(
     table = split_table(spark, source_dir, train_date).checkpoint()
     train = table.where(F.col("split") == "train")
     stats = fit_stats(train, FEATURE_COLUMNS)
-    folds = fold_rows(train).checkpoint()
-    best, cv_score, _, model = tr.random_search(folds, stats, n_iter=n_iter, parallelism=parallelism)
+    best, cv_score, _ = search_settings(spark, source_dir, train_date, n_iter, parallelism)
+    model = tr.fit_model(train, stats, best)
     log.info("best settings %s with cv score %.4f", best, cv_score)
     scored = tr.predict_probability(model, table, "probability").checkpoint()
     card = build_card(scored, "probability", windows, version, spark)
@@ -206,7 +206,7 @@ def train_model_version(
             "hp_params": F.create_map(*[x for k, v in settings.items() for x in (F.lit(k), F.lit(v))]),
         }
     )
-    oot = scored.where(F.col("split") == "oot").drop("split")
+    oot = scored.where(F.col("split") == "oot").drop("split").withColumnRenamed("probability", "trained_probability")
     bank = bank_path(spark, source_dir)
     mb.save_model(bank, version, model, full_card, oot)
     check = verify_model(spark, bank, version)
@@ -215,6 +215,48 @@ def train_model_version(
     return mb.load_card(spark, bank, version).select(*CARD_COLUMNS)
 
 
+SEARCH_SCHEMA = StructType(
+    [
+        StructField("candidate", IntegerType()),
+        StructField("settings", StringType()),
+        StructField("cv_score", DoubleType()),
+    ]
+)
+
+
+def search_settings(
+    spark: SparkSession, source_dir: str, train_date=TRAIN_DATE, n_iter: int = 100, parallelism: int = 16
+) -> tuple[dict, float, list[float]]:
+    """The seeded random search of a training date: best settings, its score and every candidate's score.
+
+    The search runs on the train rows with their folds and its scores are
+    written to the workspace; later calls with the same inputs and code read
+    them back instead of fitting 300 models again.
+    """
+    import json
+
+    checkpoint_dir(spark)
+    path = os.path.join(store_root(spark, source_dir), "modelling", f"search_{model_version(train_date)}_{n_iter}")
+    try:
+        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["candidate"])
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        rows = []
+    if not rows:
+        train = split_table(spark, source_dir, train_date).where(F.col("split") == "train")
+        stats = fit_stats(train, FEATURE_COLUMNS)
+        folds = fold_rows(train).checkpoint()
+        _, _, scores, _ = tr.random_search(folds, stats, n_iter=n_iter, parallelism=parallelism, refit=False)
+        candidates = tr.draw_candidates(n_iter)
+        records = [(i, json.dumps(c), float(sc)) for i, (c, sc) in enumerate(zip(candidates, scores))]
+        spark.createDataFrame(records, SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["candidate"])
+    scores = [r["cv_score"] for r in rows]
+    best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+    return json.loads(rows[best]["settings"]), scores[best], scores
+
+
 def verify_model(spark: SparkSession, bank: str, version: str) -> dict:
     """Reload a stored version and compare its OOT predictions and AUC with those stored at training time."""
     model = mb.load_model(bank, version)
@@ -222,7 +264,7 @@ def verify_model(spark: SparkSession, bank: str, version: str) -> dict:
     both = tr.predict_probability(model, stored, "reloaded")
     auc_stored = mb.load_card(spark, bank, version).select("auc_oot").collect()[0]["auc_oot"]
     auc_reloaded = mx.roc_auc(both, "label", "reloaded").collect()[0]["auc"]
-    mismatches = both.where(~F.col("probability").eqNullSafe(F.col("reloaded"))).count()
+    mismatches = both.where(~F.col("trained_probability").eqNullSafe(F.col("reloaded"))).count()
     return {
         "model_version": version,
         "auc_oot_stored": auc_stored,
@@ -363,14 +405,9 @@ def train_boosted_trees(spark: SparkSession, source_dir: str, seed: int = 88) ->
     return scored.select("loan_id", "snapshot_date", "label", F.col("probability").cast("double"))
 
 
-def random_search(spark: SparkSession, source_dir: str, n_iter: int = 100, parallelism: int = 8) -> DataFrame:
+def random_search(spark: SparkSession, source_dir: str, n_iter: int = 100, parallelism: int = 16) -> DataFrame:
     """Best boosted-tree settings by seeded random search with three-fold cross-validation."""
-    checkpoint_dir(spark)
-    table = split_table(spark, source_dir)
-    train = table.where(F.col("split") == "train")
-    stats = fit_stats(train, FEATURE_COLUMNS)
-    folds = fold_rows(train).checkpoint()
-    best, cv_score, scores, _ = tr.random_search(folds, stats, n_iter=n_iter, parallelism=parallelism)
+    best, cv_score, scores = search_settings(spark, source_dir, TRAIN_DATE, n_iter, parallelism)
     schema = StructType(
         [
             StructField("n_estimators", IntegerType()),
@@ -458,3 +495,19 @@ def score_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     aucs = mx.auc_from_counts(counts, ["snapshot_date"])
     return totals.join(aucs, "snapshot_date", "left").select("snapshot_date", "pairs", "defaults", "auc")
+
+
+def score_distribution_drift(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """PSI of each scored month's predictions against the predictions of the out-of-time months.
+
+    Uses the stored predictions of ``backfill_scores`` (scored first when
+    missing); ten equal-width bins over the reference range of the scores.
+    """
+    from creditmart.operators.profiling import population_stability
+
+    scores = backfill_scores(spark, source_dir)
+    windows = TimeWindows.for_train_date(TRAIN_DATE)
+    reference = F.col("snapshot_date").between(F.lit(windows.oot_start), F.lit(windows.oot_end))
+    months = st.month_list(SCORE_START, SCORE_END)
+    drift = population_stability(scores, ["model_predictions"], reference, F.col("snapshot_date"), months, bins)
+    return drift.select("snapshot_date", "psi")
