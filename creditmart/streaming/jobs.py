@@ -28,6 +28,8 @@ from creditmart.models import bank as mb
 from creditmart.operators import features as fx
 from creditmart.operators import loans
 from creditmart.plans import modeling
+from creditmart.plans.labels import SILVER_SCHEMA
+from creditmart.sources import stores as st
 from creditmart.sources.schemas import CLICKSTREAM_SCHEMA, FEATURE_COLUMNS, LEDGER_SCHEMA, PREDICTION_COLUMNS
 from creditmart.sources.workspace import checkpoint_dir, store_root
 
@@ -55,20 +57,28 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, partition_cols: l
     writer.trigger(availableNow=True).start(sink).awaitTermination()
 
 
-def run_upserts(stream: DataFrame, table: str, checkpoint: str, keys: list[str], schema_cols: list[str]) -> None:
-    """Run a stateful stream in update mode; each batch's changed keys replace their rows in ``table``."""
+def run_upserts(
+    stream: DataFrame, table: str, checkpoint: str, keys: list[str], schema_cols: list[str], buckets: int = 64
+) -> None:
+    """Run a stateful stream in update mode; each batch's changed keys replace their rows in ``table``.
+
+    The table is partitioned by a hash bucket of the key, and a micro-batch
+    rewrites only the buckets its changed keys fall in: the existing rows of
+    those buckets minus the changed keys, plus the changed rows. Replaying a
+    batch after a failure gives the same table.
+    """
     spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(*schema_cols)
-        try:
-            current = spark.read.parquet(table).select(*schema_cols)
-            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = changed
-        merged.checkpoint().write.mode("overwrite").parquet(table)
+        changed = batch.select(*schema_cols).withColumn("_bucket", bucket)
+        touched = [r["_bucket"] for r in changed.select("_bucket").distinct().collect()]  # at most `buckets`
+        if not touched:
+            return
+        current = st.read_store(spark, table, StructType([*changed.schema.fields]))
+        kept = current.where(F.col("_bucket").isin(touched)).join(changed.select(*keys), keys, "left_anti")
+        merged = kept.select(*changed.columns).unionByName(changed).checkpoint()
+        st.replace_partitions(merged, table, ["_bucket"], [(b,) for b in touched])
 
     (
         stream.writeStream.outputMode("update")
@@ -100,8 +110,6 @@ def stream_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     root = stream_root(spark, source_dir, "silver_loans")
     silver = loans.silver_loans(loans.month_starts(_ledger_stream(spark, source_dir)))
     run_to_sink(silver, f"{root}/silver", f"{root}/_checkpoint", ["snapshot_date"])
-    from creditmart.plans.labels import SILVER_SCHEMA
-
     return spark.read.parquet(f"{root}/silver").select(*SILVER_SCHEMA.names)
 
 
