@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creditmart.functions import delinquency as d
+from creditmart.operators.versions import latest_version
 from creditmart.sources.schemas import LABEL_COLUMNS, SILVER_LOAN_TYPES
 from creditmart.sources.stores import to_date
 
@@ -29,6 +30,11 @@ def in_dates(df: DataFrame, dates: Sequence[dt.date], column: str = "snapshot_da
     return df.where(F.col(column).isin([to_date(x) for x in dates]))
 
 
+def in_date_range(df: DataFrame, start, end, column: str = "snapshot_date") -> DataFrame:
+    """Rows dated in ``[start, end]``, both ends included (a range filter pushed to the scan)."""
+    return df.where(F.col(column).between(F.lit(to_date(start)), F.lit(to_date(end))))
+
+
 def month_starts(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
     return df.where(d.is_month_start(F.col(column)))
 
@@ -123,6 +129,4 @@ def label_grid(silver: DataFrame, thresholds: Sequence[int], mobs: Sequence[int]
 
 def latest_loan_states(ledger: DataFrame) -> DataFrame:
     """Current state of each (loan, snapshot date): the row with the greatest ``loaded_at``."""
-    from creditmart.operators.versions import latest_version
-
     return latest_version(ledger, ["loan_id", "snapshot_date"], "loaded_at")

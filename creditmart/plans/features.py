@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from creditmart.operators import features as fx
+from creditmart.operators.loans import in_date_range
 from creditmart.operators.versions import validity_history
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import RAW_SCHEMAS
@@ -70,7 +71,7 @@ def write_table(df: DataFrame, path: str, name: str) -> int:
 
 
 def _in_range(df: DataFrame, start, end) -> DataFrame:
-    return df.where(F.col("snapshot_date").between(F.lit(st.to_date(start)), F.lit(st.to_date(end))))
+    return in_date_range(df, start, end)
 
 
 # ---------------------------------------------------------------------------

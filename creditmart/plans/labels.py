@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from creditmart.functions import delinquency as d
 from creditmart.operators import loans
+from creditmart.operators.profiling import preview
 from creditmart.operators.versions import merge_latest
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import LABEL_COLUMNS, LEDGER_SCHEMA, SILVER_LOAN_TYPES
@@ -312,8 +313,7 @@ def label_store_readback(spark: SparkSession, source_dir: str, preview_rows: int
     backfill_label_stores(spark, read_ledger(spark, source_dir), stores)
     labels = read_labels(spark, stores.gold)
     log.info("label store rows: %d", labels.count())
-    preview = labels.orderBy("snapshot_date", "loan_id").limit(preview_rows).collect()
-    for row in preview:
+    for row in preview(labels, preview_rows, ["snapshot_date", "loan_id"]):
         log.info("%s", row)
     return labels
 
