@@ -136,7 +136,7 @@ def gold_features(financials: DataFrame, attributes: DataFrame, clicks: DataFram
     vanish. ``SSN``, both ``snapshot_date`` columns and ``Type_of_Loan`` are
     left out; the clickstream moments become two 20-element arrays.
     """
-    fin = financials.drop("Type_of_Loan", "snapshot_date")
+    fin = financials.drop(*[c for c in GOLD_DROPPED if c != "SSN"])
     attrs = attributes.select("Customer_ID", "Name", "Age", "Occupation")
     moments = clicks.select(
         "Customer_ID",

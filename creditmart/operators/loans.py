@@ -17,9 +17,6 @@ from creditmart.operators.versions import latest_version
 from creditmart.sources.schemas import LABEL_COLUMNS, SILVER_LOAN_TYPES
 from creditmart.sources.stores import to_date
 
-SILVER_EXTRA_COLUMNS = ["mob", "installments_missed", "first_missed_date", "dpd"]
-
-
 def at_snapshot(df: DataFrame, snapshot_date, column: str = "snapshot_date") -> DataFrame:
     """Rows of exactly one date (a pushed-down equality filter)."""
     return df.where(F.col(column) == F.lit(to_date(snapshot_date)))

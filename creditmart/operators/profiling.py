@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,39 +108,31 @@ def histogram(df: DataFrame, features: Sequence[str], bins: int = 30) -> DataFra
 
 
 def kernel_density(
-    df: DataFrame, features: Sequence[str], points: int = 200, bins: int = 30, cutoff_sigmas: float = 40.0
+    df: DataFrame, features: Sequence[str], points: int = 200, bins: int = 30, batch_rows: int = 4096
 ) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points over [min, max], also scaled to histogram counts.
 
-    Bandwidth h = s * n^(-1/5) with s the sample deviation. Rows are first
-    reduced to (feature, value, count); each distinct value then contributes
-    only to grid points within ``cutoff_sigmas`` bandwidths, beyond which its
-    kernel underflows to exactly 0 in double precision -- the sums are the
-    same as over every point, at a fraction of the work.
+    Bandwidth h = s * n^(-1/5) with s the sample deviation; features with
+    fewer than two values or no spread give no rows. Rows are first reduced to
+    (feature, value, count) by a hash aggregate; each task then adds up the
+    kernels of its distinct values at the grid points with NumPy, and Spark
+    sums those partial curves per (feature, point). The grid parameters are a
+    few numbers per feature, shipped with the task.
     """
     spark = df.sparkSession
     aggs = []
     for c in features:
         v = _finite(F.col(c))
-        aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), F.count(v).alias(f"{c}__n"), F.stddev_samp(v).alias(f"{c}__s")]
+        aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"), F.count(v).alias(f"{c}__n"),
+                 F.stddev_samp(v).alias(f"{c}__s")]
     row = df.agg(*aggs).collect()[0]
-    params = {}
+    params: dict[str, tuple[int, float, float, float, float]] = {}
     for c in features:
         n, s, lo, hi = int(row[f"{c}__n"]), row[f"{c}__s"], row[f"{c}__min"], row[f"{c}__max"]
-        if n >= 2 and s is not None and s > 0:
-            h = s * n ** (-0.2)
-            step = (hi - lo) / (points - 1)
-            width = bin_edges(lo, hi, bins)[2]
-            params[c] = (n, h, lo, step, width)
-    schema = StructType(
-        [
-            StructField("feature", StringType()),
-            StructField("point", IntegerType()),
-            StructField("x", DoubleType()),
-            StructField("density", DoubleType()),
-            StructField("scaled", DoubleType()),
-        ]
-    )
+        # A column whose values are all equal has no spread, even when rounding leaves s a hair above 0.
+        if n >= 2 and s is not None and s > 0 and hi > lo:
+            params[c] = (n, s * n ** (-0.2), lo, (hi - lo) / (points - 1), bin_edges(lo, hi, bins)[2])
+    schema = "feature string, point int, x double, density double, scaled double"
     if not params:
         return spark.createDataFrame([], schema)
     names = list(params)
@@ -150,31 +141,34 @@ def kernel_density(
     ).where(F.col("v").isNotNull())
     distinct = values.groupBy("feature", "v").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
-    def param(i: int) -> Column:
-        expr = F.lit(None).cast("double")
-        for c in names:
-            expr = F.when(F.col("feature") == c, F.lit(float(params[c][i]))).otherwise(expr)
-        return expr
-
-    n, h, lo, step, width = (param(i) for i in range(5))
-    first = F.greatest(F.ceil((F.col("v") - F.lit(cutoff_sigmas) * h - lo) / step), F.lit(0)).cast("int")
-    last = F.least(F.floor((F.col("v") + F.lit(cutoff_sigmas) * h - lo) / step), F.lit(points - 1)).cast("int")
-    spread = distinct.select(
-        "feature", "v", "w", F.explode(F.sequence(first, F.greatest(last, first - 1))).alias("point")
-    ).where(F.col("point") <= F.lit(points - 1))
-    x = F.when(F.col("point") == F.lit(points - 1), lo + step * F.lit(points - 1)).otherwise(lo + F.col("point") * step)
-    terms = spread.select(
-        "feature", "point", (F.col("w") * F.exp(-F.pow((x - F.col("v")) / h, 2) / F.lit(2.0))).alias("k")
-    )
-    sums = terms.groupBy("feature", "point").agg(F.sum("k").alias("k"))
-    grid_rows = []
-    for c in names:
-        cn, ch, clo, cstep, cwidth = params[c]
-        for p in range(points):
-            grid_rows.append((c, p, clo + p * cstep, float(cn), float(ch), float(cwidth)))
-    grid = spark.createDataFrame(
-        grid_rows, "feature string, point int, x double, n double, h double, width double"
+    def partial_curves(batches):
+        import numpy as np
+        import pandas as pd
+
+        grid = np.arange(points, dtype="float64")
+        for batch in batches:
+            for feature, part in batch.groupby("feature", sort=False):
+                _, h, lo, step, _ = params[feature]
+                x = lo + grid * step
+                v = part["v"].to_numpy()
+                w = part["w"].to_numpy()
+                total = np.zeros(points)
+                for i in range(0, len(v), batch_rows):
+                    z = (x[None, :] - v[i : i + batch_rows, None]) / h
+                    total += (w[i : i + batch_rows, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+                yield pd.DataFrame({"feature": feature, "point": grid.astype("int32"), "k": total})
+
+    sums = (
+        distinct.mapInPandas(partial_curves, "feature string, point int, k double")
+        .groupBy("feature", "point")
+        .agg(F.sum("k").alias("k"))
     )
+    grid_rows = [
+        (c, p, lo + p * step, float(n), float(h), float(width))
+        for c, (n, h, lo, step, width) in params.items()
+        for p in range(points)
+    ]
+    grid = spark.createDataFrame(grid_rows, "feature string, point int, x double, n double, h double, width double")
     joined = grid.join(sums, ["feature", "point"], "left")
     density = F.coalesce(F.col("k"), F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     return joined.select(
@@ -222,48 +216,54 @@ def trim_upper_tail(df: DataFrame, col: str, q: float = 0.99) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair after listwise deletion, as (col_a, col_b, corr).
 
-    One aggregate of all pairwise sample covariances and deviations; NULL for a
+    The matrix comes from MLlib's ``Correlation`` (one distributed aggregate of
+    the Gramian); only the k x k result reaches the Spark driver. NULL for a
     constant column or fewer than two rows, and exactly 1 on a defined diagonal.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = df.sparkSession
     complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols], F.lit(True)))
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd__{c}") for c in cols]
-    aggs += [F.count(F.lit(1)).alias("__n")]
-    pairs = list(combinations(cols, 2))
-    aggs += [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"cov__{a}__{b}") for a, b in pairs]
-    wide = complete.agg(*aggs)
-
-    def corr(a: str, b: str) -> Column:
-        sd_a, sd_b = F.col(f"sd__{a}"), F.col(f"sd__{b}")
-        defined = (F.col("__n") >= 2) & (sd_a > 0) & (sd_b > 0)
-        if a == b:
-            return F.when(defined, F.lit(1.0))
-        cov = F.col(f"cov__{a}__{b}") if (a, b) in set(pairs) else F.col(f"cov__{b}__{a}")
-        return F.when(defined, cov / (sd_a * sd_b))
-
-    entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(a, b).alias("corr")) for a in cols for b in cols
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    numeric = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    stats = numeric.agg(
+        F.count(F.lit(1)).alias("n"), *[(F.max(c) > F.min(c)).alias(c) for c in cols]
+    ).collect()[0]
+    defined = {c: stats["n"] >= 2 and bool(stats[c]) for c in cols}
+    matrix = None
+    if stats["n"] >= 2:
+        vectors = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(numeric).select("_v")
+        matrix = Correlation.corr(vectors, "_v", "pearson").collect()[0][0].toArray()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            value = None
+            if defined[a] and defined[b] and matrix is not None:
+                value = 1.0 if i == j else float(matrix[i, j])
+                if math.isnan(value):
+                    value = None
+            rows.append((a, b, value))
+    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def population_stability(
     df: DataFrame,
     features: Sequence[str],
-    reference: Column,
+    baseline: Column,
     period: Column,
     periods: Sequence,
     bins: int = 10,
     floor: float = 1e-4,
 ) -> DataFrame:
-    """PSI of each feature for each period against the reference rows.
+    """PSI of each feature for each period against the baseline rows.
 
-    Bins are equal-width over the reference [min, max] of each feature;
+    Bins are equal-width over the baseline [min, max] of each feature;
     values outside go to the first or last bin. Shares are floored at
     ``floor``; psi = sum over bins of (p - q) * ln(p / q). A period without
     non-NULL values of a feature gives no row.
     """
     spark = df.sparkSession
-    ranges = feature_ranges(df.where(reference), features)
+    ranges = feature_ranges(df.where(baseline), features)
     present = [c for c in features if ranges[c][2] > 0]
     schema = "feature string, snapshot_date date, psi double"
     if not present:
@@ -276,8 +276,8 @@ def population_stability(
             return F.when(v.isNotNull(), F.when(v <= F.lit(lo), F.lit(0)).otherwise(F.lit(bins - 1)))
         return _bin_index(v, lo, (hi - lo) / bins, bins)
 
-    tagged = df.where(reference | period.isin(list(periods))).select(
-        F.when(reference, F.lit("ref")).otherwise(F.lit("period")).alias("_side"),
+    tagged = df.where(baseline | period.isin(list(periods))).select(
+        F.when(baseline, F.lit("base")).otherwise(F.lit("period")).alias("_side"),
         period.alias("snapshot_date"),
         *[bin_of(c).alias(c) for c in present],
     )
@@ -287,7 +287,7 @@ def population_stability(
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("bin")) for c in present])),
     ).where(F.col("bin").isNotNull())
     ref = (
-        pairs.where(F.col("_side") == "ref")
+        pairs.where(F.col("_side") == "base")
         .groupBy("feature", "bin")
         .agg(F.count(F.lit(1)).alias("q_n"))
     )
@@ -301,8 +301,7 @@ def population_stability(
     full = spine.join(cur, ["feature", "snapshot_date", "bin"], "left").join(ref, ["feature", "bin"], "left")
     full = full.fillna(0, subset=["p_n", "q_n"])
     w_period = Window.partitionBy("feature", "snapshot_date")
-    w_ref = Window.partitionBy("feature", "snapshot_date")
     p = F.greatest(F.col("p_n") / F.sum("p_n").over(w_period), F.lit(floor))
-    q = F.greatest(F.col("q_n") / F.sum("q_n").over(w_ref), F.lit(floor))
+    q = F.greatest(F.col("q_n") / F.sum("q_n").over(w_period), F.lit(floor))
     terms = full.select("feature", "snapshot_date", ((p - q) * F.log(p / q)).alias("t"))
     return terms.groupBy("feature", "snapshot_date").agg(F.sum("t").alias("psi"))

@@ -216,13 +216,11 @@ def merge_into_history(spark: SparkSession, incoming: DataFrame, history_path: s
     """
     checkpoint_dir(spark)
     new_versions = incoming.select("Customer_ID", F.col("snapshot_date"))
-    try:
-        existing = spark.read.parquet(history_path).select("Customer_ID", F.col("valid_from").alias("snapshot_date"))
-        combined = existing.unionByName(new_versions)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    existing = st.read_table(spark, history_path)
+    if existing is None:
         combined = new_versions
+    else:
+        combined = existing.select("Customer_ID", F.col("valid_from").alias("snapshot_date")).unionByName(new_versions)
     history = validity_history(combined, "Customer_ID", "snapshot_date").checkpoint()
     write_table(history, history_path, "customer_profile_history")
     return spark.read.parquet(history_path)

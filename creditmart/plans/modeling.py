@@ -114,11 +114,9 @@ def label_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def modelling_table(spark: SparkSession, source_dir: str, train_date=TRAIN_DATE) -> DataFrame:
     """The persisted modelling table of a training date (written once, then reused)."""
     path = os.path.join(store_root(spark, source_dir), "modelling", f"training_set_{model_version(train_date)}")
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    existing = st.read_table(spark, path)
+    if existing is not None:
+        return existing
     windows = TimeWindows.for_train_date(train_date)
     table = build_training_set(label_rows(spark, source_dir), read_clickstream(spark, source_dir), windows)
     table.write.mode("overwrite").parquet(path)
@@ -146,10 +144,6 @@ def build_card(scored: DataFrame, score: str, windows: TimeWindows, version: str
         row = stats.get(split)
         return None if row is None else row[key]
 
-    def gini(split: str):
-        a = aucs.get(split)
-        return None if a is None else float(round(2 * a - 1, 3))
-
     row = (
         version,
         windows.train_date,
@@ -166,12 +160,12 @@ def build_card(scored: DataFrame, score: str, windows: TimeWindows, version: str
         aucs.get("train"),
         aucs.get("test"),
         aucs.get("oot"),
-        gini("train"),
-        gini("test"),
-        gini("oot"),
+        None,
+        None,
+        None,
     )
     card = spark.createDataFrame([row], CARD_SCHEMA)
-    # Gini is re-derived in Spark so it rounds halves to even like every other report.
+    # Gini is derived in Spark so it rounds halves to even like every other report.
     return card.withColumns({f"gini_{s}": mx.gini_expr(F.col(f"auc_{s}")) for s in ("train", "test", "oot")})
 
 
@@ -237,12 +231,8 @@ def search_settings(
 
     checkpoint_dir(spark)
     path = os.path.join(store_root(spark, source_dir), "modelling", f"search_{model_version(train_date)}_{n_iter}")
-    try:
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["candidate"])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        rows = []
+    stored = st.read_table(spark, path)
+    rows = [] if stored is None else sorted(stored.collect(), key=lambda r: r["candidate"])
     if not rows:
         train = split_table(spark, source_dir, train_date).where(F.col("split") == "train")
         stats = fit_stats(train, FEATURE_COLUMNS)
@@ -501,13 +491,13 @@ def score_distribution_drift(spark: SparkSession, source_dir: str, bins: int = 1
     """PSI of each scored month's predictions against the predictions of the out-of-time months.
 
     Uses the stored predictions of ``backfill_scores`` (scored first when
-    missing); ten equal-width bins over the reference range of the scores.
+    missing); ten equal-width bins over the baseline range of the scores.
     """
     from creditmart.operators.profiling import population_stability
 
     scores = backfill_scores(spark, source_dir)
     windows = TimeWindows.for_train_date(TRAIN_DATE)
-    reference = F.col("snapshot_date").between(F.lit(windows.oot_start), F.lit(windows.oot_end))
+    baseline = F.col("snapshot_date").between(F.lit(windows.oot_start), F.lit(windows.oot_end))
     months = st.month_list(SCORE_START, SCORE_END)
-    drift = population_stability(scores, ["model_predictions"], reference, F.col("snapshot_date"), months, bins)
+    drift = population_stability(scores, ["model_predictions"], baseline, F.col("snapshot_date"), months, bins)
     return drift.select("snapshot_date", "psi")

@@ -21,6 +21,7 @@ from creditmart.plans.modeling import label_rows
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import FEATURE_COLUMNS
 from creditmart.sources.tables import read_clickstream
+from creditmart.sources.workspace import checkpoint_dir
 
 MEAN_COLUMNS = [f"{c}_mean" for c in FEATURE_COLUMNS]
 
@@ -85,7 +86,9 @@ def feature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     (count, density, frequency, quantile or correlation) and ``extra`` (bin end
     or scaled density).
     """
-    gold = profiled_gold(spark, source_dir).cache()
+    checkpoint_dir(spark)
+    # The gold table feeds six profiles; it is materialised once in the checkpoint folder.
+    gold = profiled_gold(spark, source_dir).checkpoint()
     hist = pf.histogram(gold, PROFILED_FEATURES, 30).select(
         F.lit("histogram").alias("section"), "feature", F.col("bin").cast("string").alias("key"),
         F.col("bin_start").alias("x"), F.col("count").cast("double").alias("value"), F.col("bin_end").alias("extra"),
@@ -121,16 +124,16 @@ def feature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_drift_psi(
     spark: SparkSession,
     source_dir: str,
-    reference_start="2023-07-01",
-    reference_end="2024-06-30",
+    baseline_start="2023-07-01",
+    baseline_end="2024-06-30",
     months_start="2024-07-01",
     months_end="2024-12-01",
 ) -> DataFrame:
     """PSI of each clickstream feature for each month after the development window (10 bins)."""
     clicks = read_clickstream(spark, source_dir)
-    reference = F.col("snapshot_date").between(F.lit(st.to_date(reference_start)), F.lit(st.to_date(reference_end)))
+    baseline = F.col("snapshot_date").between(F.lit(st.to_date(baseline_start)), F.lit(st.to_date(baseline_end)))
     months: list[dt.date] = st.month_list(months_start, months_end)
-    return pf.population_stability(clicks, FEATURE_COLUMNS, reference, F.col("snapshot_date"), months, 10)
+    return pf.population_stability(clicks, FEATURE_COLUMNS, baseline, F.col("snapshot_date"), months, 10)
 
 
 def label_feature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

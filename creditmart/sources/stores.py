@@ -19,7 +19,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -204,21 +204,27 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through the cluster's Hadoop file system."""
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path).limit(0).collect()
-        return True
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
     except Exception:
-        return False
+        import os
+
+        return os.path.exists(path.removeprefix("file:"))
 
 
 def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
     """All partitions of a store with the declared schema; an absent store reads as empty."""
-    try:
-        return spark.read.schema(schema).parquet(store)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A written table, or None when it does not exist yet."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def snapshot_scan(spark: SparkSession, store: str, schema: StructType, snapshot_date) -> DataFrame:
@@ -246,5 +252,3 @@ def mark_finished(spark: SparkSession, store: str, layer: str, counts: dict[str,
         f"{store.rstrip('/')}/{PROGRESS_DIR}"
     )
 
-
-DATE_TYPE = DateType()

@@ -113,3 +113,24 @@ def test_correlation_matrix_matches_numpy(spark):
         for j, y in enumerate("abc"):
             assert abs(got[(x, y)] - ref[i, j]) < 1e-9
     assert got[("k", "a")] is None and got[("k", "k")] is None and len(got) == 16
+
+
+def test_kernel_density_matches_direct_sum(spark):
+    from creditmart.operators.profiling import kernel_density
+
+    rng = np.random.default_rng(9)
+    xs = np.round(rng.normal(50, 10, 400), 1)
+    df = spark.createDataFrame([(float(v), 7.0) for v in xs], "x double, k double").repartition(4)
+    rows = kernel_density(df, ["x", "k"], 200, 30, batch_rows=64).collect()
+    assert {r["feature"] for r in rows} == {"x"}
+    got = {r["point"]: r for r in rows}
+    assert len(got) == 200
+    n, s = len(xs), xs.std(ddof=1)
+    h = s * n ** -0.2
+    grid = xs.min() + np.arange(200) * (xs.max() - xs.min()) / 199
+    dens = np.exp(-0.5 * ((grid[:, None] - xs[None, :]) / h) ** 2).sum(axis=1) / (n * h * np.sqrt(2 * np.pi))
+    width = (xs.max() - xs.min()) / 30
+    for p in (0, 57, 199):
+        assert abs(got[p]["x"] - grid[p]) < 1e-9
+        assert abs(got[p]["density"] - dens[p]) < 1e-12
+        assert abs(got[p]["scaled"] - dens[p] * n * width) < 1e-9
