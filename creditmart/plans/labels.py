@@ -260,9 +260,12 @@ def upsert_current_ledger(spark: SparkSession, incoming: DataFrame, current_stor
     checkpoint_dir(spark)
     incoming = incoming.select(*LEDGER_SCHEMA.names)
     dates = [r["snapshot_date"] for r in incoming.select("snapshot_date").distinct().collect()]  # calendar-bounded
-    current = st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names)
-    current = loans.in_dates(current, dates) if dates else current.limit(0)
-    merged = merge_latest(current, incoming, ["loan_id", "snapshot_date"], "loaded_at").checkpoint()
+    if st.path_exists(spark, current_store):
+        current = loans.in_dates(st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names), dates)
+        merged = merge_latest(current, incoming, ["loan_id", "snapshot_date"], "loaded_at").checkpoint()
+    else:
+        # First load: nothing is read from the target, so no lineage cut is needed before writing it.
+        merged = merge_latest(None, incoming, ["loan_id", "snapshot_date"], "loaded_at")
     st.replace_partitions(merged, current_store, ["snapshot_date"], [(x,) for x in dates])
     return st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names)
 
