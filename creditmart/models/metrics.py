@@ -39,7 +39,7 @@ def auc_from_counts(
     by (positives x negatives); NULL when a group lacks either class.
     """
     by = list(by)
-    bucketed = quantile_buckets(counts, by, score, buckets)
+    bucketed = quantile_buckets(counts, score, buckets)
     running = exclusive_running_sums(bucketed, by, [score], [neg])
     contribution = F.col(pos) * (F.col(f"{neg}_before") + F.col(neg) / F.lit(2.0))
     grouped = running.groupBy(*by) if by else running.groupBy()

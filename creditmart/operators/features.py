@@ -34,7 +34,8 @@ FINANCIAL_TEXT_COLUMNS = ["Customer_ID", "Type_of_Loan", "Credit_Mix", "Payment_
 OCCUPATION_PLACEHOLDER = "_______"
 AGE_RANGE = (0.0, 122.0)
 
-GOLD_DROPPED = ["SSN", "snapshot_date", "Type_of_Loan"]
+# Financial columns the gold table leaves out (SSN is left out with the other demographics).
+GOLD_DROPPED_FINANCIALS = ["Type_of_Loan", "snapshot_date"]
 
 
 # ---------------------------------------------------------------------------
@@ -136,7 +137,7 @@ def gold_features(financials: DataFrame, attributes: DataFrame, clicks: DataFram
     vanish. ``SSN``, both ``snapshot_date`` columns and ``Type_of_Loan`` are
     left out; the clickstream moments become two 20-element arrays.
     """
-    fin = financials.drop(*[c for c in GOLD_DROPPED if c != "SSN"])
+    fin = financials.drop(*GOLD_DROPPED_FINANCIALS)
     attrs = attributes.select("Customer_ID", "Name", "Age", "Occupation")
     moments = clicks.select(
         "Customer_ID",

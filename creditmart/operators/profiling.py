@@ -176,7 +176,7 @@ def kernel_density(
     )
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 64) -> DataFrame:
+def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 256) -> DataFrame:
     """Exact quantile with linear interpolation between order statistics; one row (quantile, value).
 
     Values are reduced to (value, count) pairs and ranked with bucketed running
@@ -191,7 +191,7 @@ def exact_quantile(df: DataFrame, col: str, q: float, buckets: int = 64) -> Data
     p = q * (n - 1)
     i = math.floor(p)
     j = min(i + 1, n - 1)
-    ranked = exclusive_running_sums(quantile_buckets(counts, [], "v", buckets), [], ["v"], ["c"])
+    ranked = exclusive_running_sums(quantile_buckets(counts, "v", buckets), [], ["v"], ["c"])
 
     def covers(k: int) -> Column:
         return (F.col("c_before") <= F.lit(k)) & (F.lit(k) < F.col("c_before") + F.col("c"))

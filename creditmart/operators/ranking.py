@@ -2,14 +2,16 @@
 
 A window ordered over a whole group (a label class, a split) would put every
 row of that group in one task. Instead rows are cut into ``buckets`` ordered
-ranges per group; the per-bucket totals -- a table of at most
+ranges; the per-(group, bucket) totals -- a table of at most
 ``groups x buckets`` rows -- are turned into running totals and broadcast back,
-and only the rows of one bucket are ordered together. The results are exact.
+and only the rows of one (group, bucket) are ordered together. The results are
+exact whatever the cut points.
 
 Two ways to form buckets:
 
-* ``quantile_buckets``: ranges of a numeric key cut at approximate quantiles,
-  so equal keys always share a bucket (for scores and values);
+* ``quantile_buckets``: ranges of a numeric key cut at approximate quantiles
+  and assigned by binary search, so equal keys always share a bucket (for
+  scores and values);
 * ``hash_buckets``: a seeded hash and its bucket, for a reproducible shuffle
   that does not depend on partitioning.
 """
@@ -18,38 +20,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
 
 
 def _group_cols(partition_cols: Sequence[str]) -> list[str]:
     return list(partition_cols) if partition_cols else []
 
 
-def quantile_buckets(
-    df: DataFrame, partition_cols: Sequence[str], key: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Add ``_bucket``: the number of approximate ``key`` quantile edges below the row's key.
+def quantile_buckets(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_bucket``: the ordered range of ``key`` the row falls in, cut at approximate quantiles.
 
-    The edges (``buckets - 1`` per group) are computed in one aggregate and
-    broadcast: their size is bounded by groups x buckets.
+    The cut points (at most ``buckets - 1`` numbers) come from one
+    ``percentile_approx`` aggregate; rows are assigned with MLlib's
+    ``Bucketizer`` (a binary search per row). Equal keys always share a bucket
+    and a higher bucket only holds higher keys, which is all the exact running
+    sums need; the quantile cuts only keep the buckets balanced.
     """
-    groups = _group_cols(partition_cols)
     fractions = [i / buckets for i in range(1, buckets)]
-    if not fractions:
-        return df.withColumn(BUCKET, F.lit(0))
-    keyed = df if groups else df.withColumn("_all", F.lit(0))
-    join_cols = groups or ["_all"]
-    edges = keyed.groupBy(*join_cols).agg(
-        F.percentile_approx(F.col(key).cast("double"), fractions, 10000).alias("_edges")
+    as_double = df.withColumn("_key", F.col(key).cast("double"))
+    cuts = as_double.agg(F.percentile_approx("_key", fractions, 10000)).collect()[0][0] if fractions else None
+    splits = sorted({float(c) for c in (cuts or []) if c is not None and c == c and abs(c) != float("inf")})
+    if not splits:
+        return as_double.drop("_key").withColumn(BUCKET, F.lit(0))
+    bucketizer = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol="_key", outputCol=BUCKET, handleInvalid="keep"
     )
-    joined = keyed.join(F.broadcast(edges), join_cols, "left")
-    bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(key).cast("double")))
-    out = joined.withColumn(BUCKET, bucket).drop("_edges")
-    return out if groups else out.drop("_all")
+    return bucketizer.transform(as_double).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_key")
 
 
 def hash_buckets(df: DataFrame, seed: int, buckets: int = DEFAULT_BUCKETS, cols: Sequence[str] | None = None) -> DataFrame:
@@ -75,12 +76,14 @@ def exclusive_running_sums(
     gcols = groups or ["_all"]
     totals = keyed.groupBy(*gcols, BUCKET).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     w_buckets = Window.partitionBy(*gcols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*gcols, BUCKET]
     offsets = totals.select(
-        *gcols,
-        BUCKET,
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         *[F.coalesce(F.sum(f"_t_{v}").over(w_buckets), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
     )
-    joined = keyed.join(F.broadcast(offsets), [*gcols, BUCKET], "inner")
+    # Null-safe keys: a NULL group is a group like any other.
+    matches = [keyed[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)]
+    joined = keyed.join(F.broadcast(offsets), matches, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
     w_rows = Window.partitionBy(*gcols, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *keyed.columns,

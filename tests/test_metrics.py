@@ -134,3 +134,11 @@ def test_kernel_density_matches_direct_sum(spark):
         assert abs(got[p]["x"] - grid[p]) < 1e-9
         assert abs(got[p]["density"] - dens[p]) < 1e-12
         assert abs(got[p]["scaled"] - dens[p] * n * width) < 1e-9
+
+
+def test_running_sums_keep_null_groups(spark):
+    from creditmart.operators.ranking import exact_rank
+
+    df = spark.createDataFrame([(None, i) for i in range(5)] + [("a", i) for i in range(3)], "g string, v int")
+    ranks = sorted((r["g"] or "", r["rank"]) for r in exact_rank(df, ["g"], 1, buckets=2).collect())
+    assert ranks == [("", 0), ("", 1), ("", 2), ("", 3), ("", 4), ("a", 0), ("a", 1), ("a", 2)]
