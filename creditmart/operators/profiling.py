@@ -75,8 +75,9 @@ def bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
 
 
 def _bin_index(v: Column, start: float, width: float, bins: int) -> Column:
+    """Equal-width bin of a value, clamped to [0, bins - 1]; NULL stays NULL (``greatest`` would skip it)."""
     raw = F.floor((v - F.lit(start)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
+    return F.when(v.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
 
 
 def histogram(df: DataFrame, features: Sequence[str], bins: int = 30) -> DataFrame:

@@ -95,10 +95,10 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def source_fingerprint(source_dir: str) -> str:
-    """Identity of a source folder: its path, plus file sizes and times when it is local."""
+def source_fingerprint(source_dir: str, with_files: bool = True) -> str:
+    """Identity of a source folder: its path, plus file sizes and times when it is local and asked for."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
-    if os.path.isdir(source_dir):
+    if with_files and os.path.isdir(source_dir):
         for folder, _, files in sorted(os.walk(source_dir)):
             for name in sorted(files):
                 stat = os.stat(os.path.join(folder, name))
@@ -107,10 +107,16 @@ def source_fingerprint(source_dir: str) -> str:
 
 
 def store_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder holding every store derived from ``source_dir`` by this code version."""
+    """Folder holding every store derived from ``source_dir`` (as it is now) by this code version."""
     return os.path.join(workspace_root(spark), f"src-{source_fingerprint(source_dir)}-{code_fingerprint()}")
 
 
+def stream_store_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the streaming jobs reading ``source_dir``: keyed by the folder only, so that a stream
+    restarted after new files land resumes from its checkpoint."""
+    return os.path.join(workspace_root(spark), f"stream-{source_fingerprint(source_dir, False)}-{code_fingerprint()}")
+
+
 def new_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the workspace for one run's intermediate tables."""
     import uuid

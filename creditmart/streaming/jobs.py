@@ -21,17 +21,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from creditmart.functions import delinquency as d
 from creditmart.models import bank as mb
 from creditmart.operators import features as fx
 from creditmart.operators import loans
 from creditmart.plans import modeling
-from creditmart.plans.labels import SILVER_SCHEMA
+from creditmart.plans.labels import LABEL_SCHEMA, SILVER_SCHEMA
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import CLICKSTREAM_SCHEMA, FEATURE_COLUMNS, LEDGER_SCHEMA, PREDICTION_COLUMNS
-from creditmart.sources.workspace import checkpoint_dir, store_root
+from creditmart.sources.workspace import checkpoint_dir, stream_store_root
 
 ON_TIME_DAYS = 45
 
@@ -41,12 +41,12 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, schema: Struct
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = os.path.join(source_dir, f"{name}.parquet")
     if os.path.isdir(path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 def stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    return os.path.join(store_root(spark, source_dir), "streams", job)
+    return os.path.join(stream_store_root(spark, source_dir), job)
 
 
 def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, partition_cols: list[str]) -> None:
@@ -90,6 +90,12 @@ def run_upserts(
     )
 
 
+def _read_upserts(spark: SparkSession, table: str, stream: DataFrame, cols: list[str]) -> DataFrame:
+    """The upserted table with the stream's column types; empty before the first batch."""
+    schema = StructType([*[stream.schema[c] for c in cols], StructField("_bucket", IntegerType())])
+    return st.read_store(spark, table, schema).select(*cols)
+
+
 def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_table(spark, source_dir, "loan_ledger", LEDGER_SCHEMA)
 
@@ -102,7 +108,7 @@ def stream_ledger_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuously land ledger rows into a bronze store partitioned by snapshot date."""
     root = stream_root(spark, source_dir, "ledger_landing")
     run_to_sink(_ledger_stream(spark, source_dir), f"{root}/bronze", f"{root}/_checkpoint", ["snapshot_date"])
-    return spark.read.parquet(f"{root}/bronze").select(*LEDGER_SCHEMA.names)
+    return st.read_store(spark, f"{root}/bronze", LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names)
 
 
 def stream_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +116,7 @@ def stream_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     root = stream_root(spark, source_dir, "silver_loans")
     silver = loans.silver_loans(loans.month_starts(_ledger_stream(spark, source_dir)))
     run_to_sink(silver, f"{root}/silver", f"{root}/_checkpoint", ["snapshot_date"])
-    return spark.read.parquet(f"{root}/silver").select(*SILVER_SCHEMA.names)
+    return st.read_store(spark, f"{root}/silver", SILVER_SCHEMA).select(*SILVER_SCHEMA.names)
 
 
 def stream_gold_labels(spark: SparkSession, source_dir: str, dpd: int = 30, mob: int = 6) -> DataFrame:
@@ -118,7 +124,7 @@ def stream_gold_labels(spark: SparkSession, source_dir: str, dpd: int = 30, mob:
     root = stream_root(spark, source_dir, "gold_labels")
     labels = loans.gold_labels(loans.silver_loans(loans.month_starts(_ledger_stream(spark, source_dir))), dpd, mob)
     run_to_sink(labels, f"{root}/labels", f"{root}/_checkpoint", ["snapshot_date", "label_def"])
-    return spark.read.parquet(f"{root}/labels").select("loan_id", "Customer_ID", "label", "label_def", "snapshot_date")
+    return st.read_store(spark, f"{root}/labels", LABEL_SCHEMA).select(*LABEL_SCHEMA.names)
 
 
 def stream_default_alerts(spark: SparkSession, source_dir: str, dpd: int = 30) -> DataFrame:
@@ -133,7 +139,7 @@ def stream_default_alerts(spark: SparkSession, source_dir: str, dpd: int = 30) -
     )
     cols = ["loan_id", "first_default_date", "alerted_at"]
     run_upserts(alerts, f"{root}/alerts", f"{root}/_checkpoint", ["loan_id"], cols)
-    return spark.read.parquet(f"{root}/alerts").select(*cols)
+    return _read_upserts(spark, f"{root}/alerts", alerts, cols)
 
 
 def stream_clickstream_moments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +150,7 @@ def stream_clickstream_moments(spark: SparkSession, source_dir: str) -> DataFram
     moments = fx.feature_moments(clicks, "Customer_ID", FEATURE_COLUMNS)
     cols = ["Customer_ID", *[f"{c}_{s}" for c in FEATURE_COLUMNS for s in ("mean", "std")]]
     run_upserts(moments, f"{root}/moments", f"{root}/_checkpoint", ["Customer_ID"], cols)
-    return spark.read.parquet(f"{root}/moments").select(*cols)
+    return _read_upserts(spark, f"{root}/moments", moments, cols)
 
 
 def stream_portfolio_watermarked(spark: SparkSession, source_dir: str, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
@@ -167,7 +173,7 @@ def stream_portfolio_watermarked(spark: SparkSession, source_dir: str, on_time_d
     )
     cols = ["snapshot_date", "on_time_rows", "late_rows", "on_time_balance"]
     run_upserts(totals, f"{root}/totals", f"{root}/_checkpoint", ["snapshot_date"], cols)
-    return spark.read.parquet(f"{root}/totals").select(*cols)
+    return _read_upserts(spark, f"{root}/totals", totals, cols)
 
 
 def stream_score_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,4 +195,6 @@ def stream_score_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(f"{root}/predictions").select(*PREDICTION_COLUMNS)
+    schema = StructType([*modeling.PREDICTION_SCHEMA.fields, StructField("model_version", StringType()),
+                         StructField("batch", LongType())])
+    return st.read_store(spark, f"{root}/predictions", schema).select(*PREDICTION_COLUMNS)

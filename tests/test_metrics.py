@@ -91,7 +91,7 @@ def test_split_sizes_and_stability(spark):
 def test_histogram_counts_and_constant_feature(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(size=500).tolist()
-    df = spark.createDataFrame([(v, 3.0, None) for v in values], "x double, k double, e double")
+    df = spark.createDataFrame([(v, 3.0, None) for v in values] + [(None, None, None)] * 7, "x double, k double, e double")
     hist = histogram(df, ["x", "k", "e"], 30).collect()
     xs = sorted((r["bin"], r["count"]) for r in hist if r["feature"] == "x")
     assert len(xs) == 30 and sum(c for _, c in xs) == 500

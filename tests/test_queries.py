@@ -52,6 +52,10 @@ CHECKED = [
     (profile.income_quantile_99, profile_sql.INCOME_QUANTILE_99_SQL),
     (profile.feature_mean_correlation, profile_sql.FEATURE_MEAN_CORRELATION_SQL),
     (profile.label_feature_coverage, profile_sql.LABEL_FEATURE_COVERAGE_SQL),
+    (profile.feature_histograms, profile_sql.FEATURE_HISTOGRAMS_SQL),
+    (profile.trimmed_income_histogram, profile_sql.TRIMMED_INCOME_HISTOGRAM_SQL),
+    (profile.feature_density, profile_sql.FEATURE_DENSITY_SQL),
+    (profile.feature_drift_psi, profile_sql.FEATURE_DRIFT_PSI_SQL),
     (quality.ledger_validation, quality_sql.LEDGER_VALIDATION_SQL),
     (quality.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT_SQL),
     (quality.late_arrival_report, quality_sql.LATE_ARRIVAL_REPORT_SQL),
@@ -73,7 +77,7 @@ def test_job_matches_statement(spark, sf001, job, sql):
 ODD = [c for c in CHECKED if c[0].__name__ in {
     "gold_labels", "backfill_labels", "ledger_latest_version", "silver_financials", "silver_attributes",
     "gold_features", "customer_risk_profile", "exposure_by_occupation", "ledger_validation", "duplicate_rows_report",
-    "stream_default_alerts", "training_set",
+    "stream_default_alerts", "training_set", "feature_histograms", "feature_drift_psi",
 }]
 
 
