@@ -102,3 +102,17 @@ FROM ({SILVER_LOANS_TEMPLATE.format(where="day(snapshot_date) = 1")}) s
 WHERE dpd >= 30
 GROUP BY loan_id
 """
+
+BACKFILL_PROGRESS_SQL = f"""
+WITH s AS ({SILVER_LOANS_TEMPLATE.format(where=MONTH_STARTS_2023_2024)}),
+m AS (SELECT CAST(d AS DATE) AS snapshot_date
+      FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) t(d))
+SELECT 'bronze' AS layer, m.snapshot_date, CAST(NULL AS VARCHAR) AS label_def, CAST(COUNT(s.loan_id) AS BIGINT) AS row_count
+FROM m LEFT JOIN s ON s.snapshot_date = m.snapshot_date GROUP BY m.snapshot_date
+UNION ALL
+SELECT 'silver', m.snapshot_date, NULL, CAST(COUNT(s.loan_id) AS BIGINT)
+FROM m LEFT JOIN s ON s.snapshot_date = m.snapshot_date GROUP BY m.snapshot_date
+UNION ALL
+SELECT 'gold', m.snapshot_date, '30dpd_6mob', CAST(COUNT(s.loan_id) AS BIGINT)
+FROM m LEFT JOIN s ON s.snapshot_date = m.snapshot_date AND s.mob = 6 GROUP BY m.snapshot_date
+"""

@@ -38,3 +38,33 @@ SELECT SSN, CAST(COUNT(DISTINCT Customer_ID) AS BIGINT) AS customer_count, list_
 FROM attributes WHERE regexp_full_match(SSN, '[0-9]{3}-[0-9]{2}-[0-9]{4}') AND Customer_ID IS NOT NULL
 GROUP BY SSN HAVING COUNT(DISTINCT Customer_ID) >= 2
 """
+
+_FINANCIAL_TEXT = [
+    "Customer_ID", "Annual_Income", "Num_of_Loan", "Type_of_Loan", "Num_of_Delayed_Payment", "Changed_Credit_Limit",
+    "Credit_Mix", "Outstanding_Debt", "Credit_History_Age", "Payment_of_Min_Amount", "Amount_invested_monthly",
+    "Payment_Behaviour", "Monthly_Balance",
+]
+_FINANCIAL_OTHER = [
+    "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card", "Interest_Rate", "Delay_from_due_date",
+    "Num_Credit_Inquiries", "Credit_Utilization_Ratio", "Total_EMI_per_month", "snapshot_date",
+]
+_ATTRIBUTE_TEXT = ["Customer_ID", "Name", "Age", "SSN", "Occupation"]
+_PLACEHOLDERS = "('_', '!@9#%8', 'NM', '_______', '__10000__')"
+
+
+def _column_quality(table: str, column: str, text: bool) -> str:
+    suffix = f"SUM(CASE WHEN {column} LIKE '%\\_' ESCAPE '\\' THEN 1 ELSE 0 END)" if text else "0"
+    placeholder = f"SUM(CASE WHEN {column} IN {_PLACEHOLDERS} THEN 1 ELSE 0 END)" if text else "0"
+    return (
+        f"SELECT '{table}' AS source, '{column}' AS \"column\", CAST(COUNT(*) AS BIGINT) AS row_count, "
+        f"CAST(COUNT(*) - COUNT({column}) AS BIGINT) AS null_count, CAST({suffix} AS BIGINT) AS suffix_count, "
+        f"CAST({placeholder} AS BIGINT) AS placeholder_count FROM {table}"
+    )
+
+
+FEATURE_MISSINGNESS_REPORT_SQL = " UNION ALL ".join(
+    [_column_quality("financials", c, True) for c in _FINANCIAL_TEXT]
+    + [_column_quality("financials", c, False) for c in _FINANCIAL_OTHER]
+    + [_column_quality("attributes", c, True) for c in _ATTRIBUTE_TEXT]
+    + [_column_quality("attributes", "snapshot_date", False)]
+)

@@ -22,6 +22,7 @@ CHECKED = [
     (labels.snapshot_row_counts, labels_sql.SNAPSHOT_ROW_COUNTS_SQL),
     (labels.ledger_latest_version, labels_sql.LEDGER_LATEST_VERSION_SQL),
     (labels.first_default_per_loan, labels_sql.FIRST_DEFAULT_PER_LOAN_SQL),
+    (labels.backfill_progress, labels_sql.BACKFILL_PROGRESS_SQL),
     (features.ingest_feature_sources, features_sql.INGEST_FEATURE_SOURCES_SQL),
     (features.silver_financials, features_sql.SILVER_FINANCIALS_SQL),
     (features.silver_attributes, features_sql.SILVER_ATTRIBUTES_SQL),
@@ -60,6 +61,7 @@ CHECKED = [
     (quality.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT_SQL),
     (quality.late_arrival_report, quality_sql.LATE_ARRIVAL_REPORT_SQL),
     (quality.shared_ssn_customers, quality_sql.SHARED_SSN_CUSTOMERS_SQL),
+    (quality.feature_missingness_report, quality_sql.FEATURE_MISSINGNESS_REPORT_SQL),
     (streams.stream_ledger_landing, streams_sql.STREAM_LEDGER_LANDING_SQL),
     (streams.stream_silver_loans, streams_sql.STREAM_SILVER_LOANS_SQL),
     (streams.stream_gold_labels, streams_sql.STREAM_GOLD_LABELS_SQL),
