@@ -396,18 +396,15 @@ def first_default_per_loan(spark: SparkSession, source_dir: str, dpd: int = 30)
 def backfill_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows written per layer and month by the label backfill (run or resumed first), from its progress records.
 
-    One row per (layer, snapshot_date, label_def) with the latest recorded
-    count; ``label_def`` is NULL for the bronze and silver layers.
+    One row per (layer, snapshot_date, label_def); ``label_def`` is NULL for
+    the bronze and silver layers.
     """
     stores = LabelStores.for_source(spark, source_dir)
-    backfill_label_stores(spark, read_ledger(spark, source_dir), stores)
-    progress = st.read_store(spark, f"{stores.root}/{st.PROGRESS_DIR}", st.PROGRESS_SCHEMA)
-    latest = progress.groupBy("layer", "partition").agg(F.max_by("row_count", "finished_at").alias("row_count"))
-    date_text = F.regexp_extract("partition", r"snapshot_date=([0-9-]+)", 1)
-    label_text = F.regexp_extract("partition", r"label_def=([^/]+)", 1)
-    return latest.select(
-        "layer",
-        F.to_date(date_text).alias("snapshot_date"),
-        F.when(label_text != "", label_text).alias("label_def"),
-        F.col("row_count").cast("long").alias("row_count"),
-    )
+    result = backfill_label_stores(spark, read_ledger(spark, source_dir), stores)
+    rows = []
+    for layer, counts in result.counts.items():
+        for label, n in counts.items():
+            parts = dict(part.split("=", 1) for part in label.split("/"))
+            rows.append((layer, st.to_date(parts["snapshot_date"]), parts.get("label_def"), int(n)))
+    schema = "layer string, snapshot_date date, label_def string, row_count bigint"
+    return spark.createDataFrame(rows, schema)

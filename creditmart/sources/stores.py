@@ -15,23 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 PROGRESS_DIR = "_progress"
-PROGRESS_SCHEMA = StructType(
-    [
-        StructField("layer", StringType()),
-        StructField("partition", StringType()),
-        StructField("row_count", LongType()),
-        StructField("finished_at", TimestampType()),
-    ]
-)
 
 
 # ---------------------------------------------------------------------------
@@ -234,21 +227,47 @@ def snapshot_scan(spark: SparkSession, store: str, schema: StructType, snapshot_
 
 # ---------------------------------------------------------------------------
 # Progress markers for resumable jobs
+#
+# A finished partition of a layer is recorded as an empty marker file below
+# ``<store>/_progress/<layer>/`` whose name carries the partition label (hex
+# encoded) and the row count written. Markers are created and listed through
+# the cluster's Hadoop file system, so recording progress costs no Spark job.
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _marker_folder(store: str, layer: str) -> str:
+    return f"{store.rstrip('/')}/{PROGRESS_DIR}/{layer}"
 
 
 def finished_partitions(spark: SparkSession, store: str, layer: str) -> dict[str, int]:
-    """Partitions of ``layer`` already finished in ``store`` (a few rows per month)."""
-    progress = read_store(spark, f"{store.rstrip('/')}/{PROGRESS_DIR}", PROGRESS_SCHEMA)
-    rows = progress.where(F.col("layer") == layer).select("partition", "row_count").collect()
-    return {r["partition"]: int(r["row_count"]) for r in rows}
+    """Partitions of ``layer`` already finished in ``store``, with the rows last written (one marker per write)."""
+    fs, folder = _hadoop(spark, _marker_folder(store, layer))
+    if not fs.exists(folder):
+        return {}
+    latest: dict[str, tuple[int, int]] = {}
+    for status in fs.listStatus(folder):
+        fields = status.getPath().getName().split(".")
+        if len(fields) == 3 and fields[1].isdigit() and fields[2].isdigit():
+            label = bytes.fromhex(fields[0]).decode()
+            written_at, rows = int(fields[2]), int(fields[1])
+            if label not in latest or written_at >= latest[label][0]:
+                latest[label] = (written_at, rows)
+    return {label: rows for label, (_, rows) in latest.items()}
 
 
 def mark_finished(spark: SparkSession, store: str, layer: str, counts: dict[str, int]) -> None:
+    """Record finished partitions; the newest record of a partition is the one that counts."""
     if not counts:
         return
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(layer, label, int(n), now) for label, n in counts.items()]
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{store.rstrip('/')}/{PROGRESS_DIR}"
-    )
-
+    folder = _marker_folder(store, layer)
+    fs, _ = _hadoop(spark, folder)
+    jvm = spark.sparkContext._jvm
+    written_at = time.time_ns() // 1000
+    for label, n in counts.items():
+        name = f"{label.encode().hex()}.{int(n)}.{written_at}"
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), True).close()
