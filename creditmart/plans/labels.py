@@ -218,10 +218,11 @@ def refresh_label_months(
     not touched. Returns the affected months and their labels.
     """
     months = st.month_list(start, end)
-    cutoff_micros = _utc_micros(cutoff)
+    # An aware UTC literal keeps the comparison independent of the session time zone and lets the
+    # Parquet reader skip row groups loaded before the cutoff.
     affected_rows = (
         loans.in_dates(ledger, months)
-        .where(F.unix_micros("loaded_at") > F.lit(cutoff_micros))
+        .where(F.col("loaded_at") > F.lit(_utc_datetime(cutoff)))
         .select("snapshot_date")
         .distinct()
         .collect()  # at most one row per month of the range
@@ -239,15 +240,13 @@ def refresh_label_months(
     return affected, labels
 
 
-def _utc_micros(value) -> int:
+def _utc_datetime(value) -> dt.datetime:
+    """A cutoff as an aware UTC datetime; naive values and strings are read as UTC."""
     if isinstance(value, dt.datetime):
         ts = value
     else:
         ts = dt.datetime.fromisoformat(str(value).replace("Z", "+00:00").replace(" UTC", ""))
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (ts - epoch) // dt.timedelta(microseconds=1)
+    return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
 
 
 def upsert_current_ledger(spark: SparkSession, incoming: DataFrame, current_store: str) -> DataFrame:

@@ -32,6 +32,7 @@ from creditmart.models import metrics as mx
 from creditmart.models import training as tr
 from creditmart.models.scaler import apply_scaler as scale_rows, fit_scaler as fit_stats, scaler_stats_frame
 from creditmart.models.splits import TimeWindows, out_of_time_split as window_rows, stratified_folds as fold_rows, stratified_split as split_rows
+from creditmart.operators.joins import join_splitting_hot_keys
 from creditmart.plans.labels import LabelStores, backfill_label_stores
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS
@@ -101,7 +102,8 @@ def build_training_set(labels: DataFrame, clickstream: DataFrame, windows: TimeW
     clicks = clickstream.select("Customer_ID", "snapshot_date", *FEATURE_COLUMNS).where(
         F.col("snapshot_date").between(F.lit(windows.dev_start), F.lit(windows.oot_end))
     )
-    joined = windowed.join(clicks, ["Customer_ID", "snapshot_date"], "left")
+    # A borrower with many loans makes a few (customer, month) keys hot; they are joined apart.
+    joined = join_splitting_hot_keys(windowed, clicks, ["Customer_ID", "snapshot_date"], "left")
     return joined.select("loan_id", "Customer_ID", "snapshot_date", "label", "window", *FEATURE_COLUMNS)
 
 

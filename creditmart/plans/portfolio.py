@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditmart.functions import delinquency as d
 from creditmart.operators import features as fx
 from creditmart.operators import loans
+from creditmart.operators.joins import join_splitting_hot_keys
 from creditmart.operators.versions import latest_per_key
 from creditmart.plans.labels import BACKFILL_END, BACKFILL_START
 from creditmart.plans.modeling import label_rows
@@ -114,7 +115,7 @@ def borrower_risk(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
 def exposure_by(loans_at: DataFrame, customers: DataFrame, category: str) -> DataFrame:
     """Balance by a customer category: loans are reduced per (customer, loan) before the join."""
     per_loan = loans_at.groupBy("Customer_ID", "loan_id").agg(F.sum(F.col("balance").cast("double")).alias("_balance"))
-    joined = per_loan.join(customers.select("Customer_ID", category), "Customer_ID", "left")
+    joined = join_splitting_hot_keys(per_loan, customers.select("Customer_ID", category), ["Customer_ID"], "left")
     return joined.groupBy(category).agg(
         F.count_distinct("Customer_ID").alias("customers"),
         F.count_distinct("loan_id").alias("loans"),

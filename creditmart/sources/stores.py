@@ -150,7 +150,8 @@ def replace_partitions(
         spec = list(zip(cols, target))
         n = int(values.get(f"p{i}", 0) or 0)
         counts[partition_label(spec)] = n
-        if n == 0:
+        if n == 0 and path_exists(df.sparkSession, partition_path(store, spec)):
+            # Older rows of a month that came out empty are replaced by an empty partition.
             empty.write.mode("overwrite").parquet(partition_path(store, spec))
     for label, n in counts.items():
         log.info("store %s partition %s: %d rows", store, label, n)

@@ -87,3 +87,18 @@ def test_psi_matches_direct_computation(spark):
     p, q = shares(month), shares(base)
     expected = float(((p - q) * np.log(p / q)).sum())
     assert len(got) == 1 and math.isclose(got[0]["psi"], expected, rel_tol=1e-9)
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from creditmart.operators.joins import join_splitting_hot_keys
+
+    # One key holds most left rows; NULL keys and unmatched keys are present.
+    left_rows = [("hot", i) for i in range(300)] + [(f"k{i % 40}", i) for i in range(200)] + [(None, 1), (None, 2)]
+    right_rows = [("hot", "a"), ("hot", "b")] + [(f"k{i}", f"r{i}") for i in range(0, 40, 2)] + [(None, "n")]
+    left = spark.createDataFrame(left_rows, "k string, v int")
+    right = spark.createDataFrame(right_rows, "k string, r string")
+    for how in ("left", "inner"):
+        want = rows_of_spark(left.join(right, ["k"], how))
+        assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.1)) == want
+        assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.1, broadcast_rows=0)) == want
+        assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.9)) == want
