@@ -3,23 +3,24 @@
 A sort-merge join sends every row of a key to one task, so a borrower holding
 a third of all label rows would make one task do a third of the join. Here the
 keys of the left side holding at least ``hot_share`` of its rows are found
-with one aggregate (there are at most ``1 / hot_share`` of them) and joined
-apart:
+with one aggregate (there are at most ``1 / hot_share`` of them, so they are
+broadcast as a small table), and the join runs on the key plus a salt:
 
-* the right-side rows of the hot keys are broadcast when they number at most
-  ``broadcast_rows`` (checked with a count), so the hot left rows join where
-  they are, spread over all tasks;
-* otherwise each hot left row gets one of ``salt`` sub-keys and the hot right
-  rows are copied once per sub-key, so a hot key is spread over ``salt``
-  tasks.
+* a left row of a hot key gets a salt from the hash of the row, in
+  ``[0, salt)``, so the rows of one hot key are spread over ``salt`` tasks;
+* a right row of a hot key is copied once per salt value, so every salted
+  left row still meets all of its partners;
+* other rows keep salt 0 and join as usual; rows with a NULL key (which never
+  match) are spread by salt too.
 
-Rows with a NULL key can never match; they skip the join and are kept with
-NULL right-side columns (for a left join). Every other row takes the ordinary
-shuffle join. The result is exactly ``left.join(right, keys, how)``.
+``salt`` grows with the share of the hottest key so that no task receives
+more than about ``hot_share`` of the left rows, up to ``max_salt``. The result
+is exactly ``left.join(right, keys, how)``; when no key is hot it is that join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -37,41 +38,45 @@ def join_splitting_hot_keys(
     keys: Sequence[str],
     how: str = "left",
     hot_share: float = 0.001,
-    broadcast_rows: int = 1_000_000,
-    salt: int = 32,
+    max_salt: int = 1024,
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` for ``how`` in ('inner', 'left'), with hot keys split off."""
+    """``left.join(right, keys, how)`` for ``how`` in ('inner', 'left'), with hot keys salted."""
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins are supported")
     keys = list(keys)
     spark = left.sparkSession
     out_cols = [*keys, *[c for c in left.columns if c not in keys], *[c for c in right.columns if c not in keys]]
 
-    with_keys = left.where(~_any_null(keys))
-    counts = with_keys.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
-    threshold = max(1.0, hot_share * total)
-    hot_rows = counts.where(F.col("_n") >= F.lit(threshold)).select(*keys).collect()  # at most 1 / hot_share keys
-
-    parts = []
-    if how == "left":
-        null_keyed = left.where(_any_null(keys))
-        parts.append(null_keyed.select(*[F.col(c) if c in left.columns else F.lit(None).cast(right.schema[c].dataType).alias(c)
-                                         for c in out_cols]))
+    # One row per key, kept only while the two small driver reads below use it.
+    counts = left.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).collect()[0]
+        total, top = int(stats["total"] or 0), int(stats["top"] or 0)
+        threshold = max(1.0, hot_share * total)
+        hot_rows = (
+            counts.where(F.col("_n") >= F.lit(threshold)).select(*keys).collect()  # at most 1 / hot_share keys
+            if top >= threshold
+            else []
+        )
+    finally:
+        counts.unpersist()
     if not hot_rows:
-        parts.append(with_keys.join(right, keys, how).select(*out_cols))
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        return left.join(right, keys, how).select(*out_cols)
 
-    hot = F.broadcast(spark.createDataFrame(hot_rows, left.select(*keys).schema))
-    left_hot = with_keys.join(hot, keys, "left_semi")
-    left_cold = with_keys.join(hot, keys, "left_anti")
-    right_hot = right.join(hot, keys, "left_semi")
-    parts.append(left_cold.join(right, keys, how).select(*out_cols))
+    salt = int(min(max_salt, max(2, math.ceil(top / threshold))))
+    hot = F.broadcast(spark.createDataFrame(hot_rows, left.select(*keys).schema).withColumn("_hot", F.lit(True)))
 
-    if right_hot.count() <= broadcast_rows:
-        parts.append(left_hot.join(F.broadcast(right_hot), keys, how).select(*out_cols))
-    else:
-        salted_left = left_hot.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)))
-        salted_right = right_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        parts.append(salted_left.join(salted_right, [*keys, "_salt"], how).select(*out_cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    flagged_left = left.join(hot, keys, "left")
+    spread = flagged_left.withColumn(
+        "_salt",
+        F.when(
+            F.coalesce(F.col("_hot"), F.lit(False)) | _any_null(keys),
+            F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)),
+        ).otherwise(F.lit(0)),
+    ).drop("_hot")
+    flagged_right = right.join(hot, keys, "left")
+    copies = F.when(F.coalesce(F.col("_hot"), F.lit(False)), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    replicated = flagged_right.withColumn("_salt", F.explode(copies)).drop("_hot")
+    return spread.join(replicated, [*keys, "_salt"], how).select(*out_cols)

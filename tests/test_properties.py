@@ -100,5 +100,5 @@ def test_hot_key_join_equals_plain_join(spark):
     for how in ("left", "inner"):
         want = rows_of_spark(left.join(right, ["k"], how))
         assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.1)) == want
-        assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.1, broadcast_rows=0)) == want
+        assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.01, max_salt=7)) == want
         assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.9)) == want
