@@ -64,7 +64,7 @@ class FeatureStores:
 def write_table(df: DataFrame, path: str, name: str) -> int:
     """Overwrite a whole table, observing its row count during the write."""
     obs = Observation(f"rows_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance").write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows", 0))
     log.info("%s: %d rows written to %s", name, rows, path)
     return rows

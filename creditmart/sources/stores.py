@@ -18,7 +18,7 @@ import logging
 import time
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,44 +120,61 @@ def replace_partitions(
     """Overwrite exactly the ``targets`` partitions of ``store`` with the rows of ``df``.
 
     ``targets`` are tuples of partition values in ``partition_cols`` order. Rows
-    of ``df`` outside the targets are not written. Targets without rows are
-    emptied. Returns the row count written to each target, keyed by its
-    ``name=value/...`` label; the counts are observed during the write itself.
+    of ``df`` outside the targets are not written. One dynamic-overwrite write
+    replaces every target that received rows; a target that kept its old
+    files (no new rows) is emptied. Returns the rows now in each target, keyed
+    by its ``name=value/...`` label, from one read of the rewritten partitions
+    (Parquet footers only).
     """
+    spark = df.sparkSession
     target_list = [tuple(t) for t in targets]
     if not target_list:
         return {}
     cols = list(partition_cols)
-    matches = [_spec_condition(cols, t) for t in target_list]
+    specs = [list(zip(cols, t)) for t in target_list]
+    paths = [partition_path(store, spec) for spec in specs]
+    before = [_file_names(spark, p) for p in paths]
     if len(cols) == 1:
         selected = df.where(F.col(cols[0]).isin([t[0] for t in target_list]))
     else:
-        selected = df.where(_any(matches))
-
-    observation = Observation(f"rows_per_partition_{abs(hash((store, tuple(target_list)))) % 10**9}")
-    metrics = [F.count_if(cond).alias(f"p{i}") for i, cond in enumerate(matches)]
-    observed = selected.observe(observation, *metrics)
+        selected = df.where(_any([_spec_condition(cols, t) for t in target_list]))
+    # Rebalancing on the partition columns lets adaptive execution write files of a sensible size:
+    # small months are not scattered over every task, large months are split over several.
     (
-        observed.write.mode("overwrite")
+        selected.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(store)
     )
-    values = observation.get
-    counts: dict[str, int] = {}
-    empty = df.limit(0).drop(*cols)
-    for i, target in enumerate(target_list):
-        spec = list(zip(cols, target))
-        n = int(values.get(f"p{i}", 0) or 0)
-        counts[partition_label(spec)] = n
-        if n == 0 and path_exists(df.sparkSession, partition_path(store, spec)):
-            # Older rows of a month that came out empty are replaced by an empty partition.
-            empty.write.mode("overwrite").parquet(partition_path(store, spec))
+    rewritten = []
+    for spec, path, old in zip(specs, paths, before):
+        new = _file_names(spark, path)
+        if new is not None and new != old:
+            rewritten.append(spec)
+        elif old:
+            # The partition kept its older files because no row of this write belongs to it.
+            df.limit(0).drop(*cols).write.mode("overwrite").parquet(path)
+    counts = {partition_label(spec): 0 for spec in specs}
+    if rewritten:
+        written = spark.read.parquet(store).where(_any([_spec_condition(cols, [v for _, v in spec]) for spec in rewritten]))
+        for row in written.groupBy(*cols).count().collect():  # one row per rewritten partition
+            counts[partition_label([(c, row[c]) for c in cols])] = int(row["count"])
     for label, n in counts.items():
         log.info("store %s partition %s: %d rows", store, label, n)
     return counts
 
 
+def _file_names(spark: SparkSession, path: str) -> frozenset | None:
+    """Names of the data files in a folder, or None when the folder does not exist."""
+    fs, folder = _hadoop(spark, path)
+    if not fs.exists(folder):
+        return None
+    return frozenset(
+        st.getPath().getName() for st in fs.listStatus(folder) if not st.getPath().getName().startswith(("_", "."))
+    )
+
+
 def _spec_condition(cols: Sequence[str], values: Sequence[object]):
     cond = F.lit(True)
     for name, value in zip(cols, values):
