@@ -19,9 +19,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from creditmart.operators import features as fx
 from creditmart.operators.loans import in_date_range
-from creditmart.operators.versions import validity_history
+from creditmart.operators.versions import merge_latest, validity_history
 from creditmart.sources import stores as st
-from creditmart.sources.schemas import RAW_SCHEMAS
+from creditmart.sources.schemas import CLICKSTREAM_SCHEMA, RAW_SCHEMAS
 from creditmart.sources.tables import read_attributes, read_clickstream, read_financials, read_source
 from creditmart.sources.workspace import checkpoint_dir, store_root
 
@@ -64,7 +64,7 @@ class FeatureStores:
 def write_table(df: DataFrame, path: str, name: str) -> int:
     """Overwrite a whole table, observing its row count during the write."""
     obs = Observation(f"rows_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance").write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows", 0))
     log.info("%s: %d rows written to %s", name, rows, path)
     return rows
@@ -234,9 +234,6 @@ def customer_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_latest_clickstream(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
     """Merge clickstream rows into the current-state table keyed by (Customer_ID, snapshot_date)."""
-    from creditmart.operators.versions import merge_latest
-    from creditmart.sources.schemas import CLICKSTREAM_SCHEMA
-
     checkpoint_dir(spark)
     incoming = incoming.select(*CLICKSTREAM_SCHEMA.names)
     current = st.read_store(spark, path, CLICKSTREAM_SCHEMA)

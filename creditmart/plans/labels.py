@@ -265,7 +265,7 @@ def upsert_current_ledger(spark: SparkSession, incoming: DataFrame, current_stor
     else:
         # First load: nothing is read from the target, so no lineage cut is needed before writing it.
         merged = merge_latest(None, incoming, ["loan_id", "snapshot_date"], "loaded_at")
-    st.replace_partitions(merged, current_store, ["snapshot_date"], [(x,) for x in dates])
+    st.replace_partitions(merged, current_store, ["snapshot_date"], [(x,) for x in dates], rebalance=True)
     return st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names)
 
 

@@ -10,6 +10,7 @@ model parameters reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import os
 
@@ -33,6 +34,7 @@ from creditmart.models import training as tr
 from creditmart.models.scaler import apply_scaler as scale_rows, fit_scaler as fit_stats, scaler_stats_frame
 from creditmart.models.splits import TimeWindows, out_of_time_split as window_rows, stratified_folds as fold_rows, stratified_split as split_rows
 from creditmart.operators.joins import join_splitting_hot_keys
+from creditmart.operators.profiling import population_stability
 from creditmart.plans.labels import LabelStores, backfill_label_stores
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS
@@ -229,8 +231,6 @@ def search_settings(
     written to the workspace; later calls with the same inputs and code read
     them back instead of fitting 300 models again.
     """
-    import json
-
     checkpoint_dir(spark)
     path = os.path.join(store_root(spark, source_dir), "modelling", f"search_{model_version(train_date)}_{n_iter}")
     stored = st.read_table(spark, path)
@@ -495,8 +495,6 @@ def score_distribution_drift(spark: SparkSession, source_dir: str, bins: int = 1
     Uses the stored predictions of ``backfill_scores`` (scored first when
     missing); ten equal-width bins over the baseline range of the scores.
     """
-    from creditmart.operators.profiling import population_stability
-
     scores = backfill_scores(spark, source_dir)
     windows = TimeWindows.for_train_date(TRAIN_DATE)
     baseline = F.col("snapshot_date").between(F.lit(windows.oot_start), F.lit(windows.oot_end))

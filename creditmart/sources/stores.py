@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import os
 import time
 from collections.abc import Iterable, Sequence
 
@@ -116,6 +117,7 @@ def replace_partitions(
     store: str,
     partition_cols: Sequence[str],
     targets: Iterable[Sequence[object]],
+    rebalance: bool = False,
 ) -> dict[str, int]:
     """Overwrite exactly the ``targets`` partitions of ``store`` with the rows of ``df``.
 
@@ -125,6 +127,11 @@ def replace_partitions(
     files (no new rows) is emptied. Returns the rows now in each target, keyed
     by its ``name=value/...`` label, from one read of the rewritten partitions
     (Parquet footers only).
+
+    ``rebalance`` is for input that was just shuffled on other keys (every task
+    then holds rows of every month): it lets adaptive execution regroup rows
+    by partition into files of a sensible size, splitting large months. Input
+    straight from a scan is written as it is.
     """
     spark = df.sparkSession
     target_list = [tuple(t) for t in targets]
@@ -138,11 +145,10 @@ def replace_partitions(
         selected = df.where(F.col(cols[0]).isin([t[0] for t in target_list]))
     else:
         selected = df.where(_any([_spec_condition(cols, t) for t in target_list]))
-    # Rebalancing on the partition columns lets adaptive execution write files of a sensible size:
-    # small months are not scattered over every task, large months are split over several.
+    if rebalance:
+        selected = selected.hint("rebalance", *cols)
     (
-        selected.hint("rebalance", *cols)
-        .write.mode("overwrite")
+        selected.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(store)
@@ -221,8 +227,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
     except Exception:
-        import os
-
         return os.path.exists(path.removeprefix("file:"))
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
@@ -119,6 +120,4 @@ def stream_store_root(spark: SparkSession, source_dir: str) -> str:
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the workspace for one run's intermediate tables."""
-    import uuid
-
     return os.path.join(workspace_root(spark), "scratch", f"{purpose}-{uuid.uuid4().hex[:12]}")

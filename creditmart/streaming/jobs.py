@@ -78,7 +78,7 @@ def run_upserts(
         current = st.read_store(spark, table, StructType([*changed.schema.fields]))
         kept = current.where(F.col("_bucket").isin(touched)).join(changed.select(*keys), keys, "left_anti")
         merged = kept.select(*changed.columns).unionByName(changed).checkpoint()
-        st.replace_partitions(merged, table, ["_bucket"], [(b,) for b in touched])
+        st.replace_partitions(merged, table, ["_bucket"], [(b,) for b in touched], rebalance=True)
 
     (
         stream.writeStream.outputMode("update")
