@@ -102,3 +102,19 @@ def test_hot_key_join_equals_plain_join(spark):
         assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.1)) == want
         assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.01, max_salt=7)) == want
         assert rows_of_spark(join_splitting_hot_keys(left, right, ["k"], how, hot_share=0.9)) == want
+
+
+def test_feature_profile_agrees_with_its_parts(spark, sf001):
+    from creditmart.plans import profile
+
+    report = profile.feature_profile(spark, sf001).cache()
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert sections == {"histogram", "density", "occupation", "income_quantile", "trimmed_income_histogram", "correlation"}
+    hist = rows_of_spark(
+        report.where("section = 'histogram'").select(
+            "feature", F.col("key").cast("int"), "x", "extra", F.col("value").cast("long")
+        )
+    )
+    assert hist == rows_of_spark(profile.feature_histograms(spark, sf001))
+    corr = rows_of_spark(report.where("section = 'correlation'").select("feature", "key", "value"))
+    assert corr == rows_of_spark(profile.feature_mean_correlation(spark, sf001))
