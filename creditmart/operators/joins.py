@@ -47,7 +47,7 @@ def join_splitting_hot_keys(
     spark = left.sparkSession
     out_cols = [*keys, *[c for c in left.columns if c not in keys], *[c for c in right.columns if c not in keys]]
 
-    # One row per key, kept only while the two small driver reads below use it.
+    # One row per key, kept only while the two small reads into the Spark driver below use it.
     counts = left.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).collect()[0]

@@ -41,7 +41,7 @@ def to_date(value: str | dt.date | dt.datetime) -> dt.date:
 
 
 def add_months(day: dt.date, months: int) -> dt.date:
-    """Calendar month arithmetic on the driver for parameters (end of month clamps)."""
+    """Calendar month arithmetic on the Spark driver for parameters (end of month clamps)."""
     index = day.year * 12 + (day.month - 1) + months
     year, month = divmod(index, 12)
     month += 1
@@ -67,7 +67,7 @@ def month_list(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
 
 
 def month_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """One row per month start from ``start``'s month through ``end`` (Spark side, no driver list)."""
+    """One row per month start from ``start``'s month through ``end`` (computed by Spark, no list on the Spark driver)."""
     first = F.trunc(F.lit(to_date(start)), "MM")
     last = F.lit(to_date(end))
     months = F.when(last >= first, F.sequence(first, last, F.expr("interval 1 month"))).otherwise(
