@@ -55,3 +55,27 @@ def test_csv_round_trip(spark, scratch_dir):
     st.csv_sink(df, path)
     back = csv_scan(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_incremental_refresh_empties_an_affected_month(spark, scratch_dir):
+    import datetime as dt
+
+    from creditmart.plans.labels import refresh_label_months
+    from creditmart.sources.schemas import LEDGER_SCHEMA
+
+    def row(loan, inst, snap, loaded):
+        return (loan, "CUS_1", dt.date(2023, 12, 1), 10, inst, 1000.0, 100.0, 0.0, 0.0, 900.0, snap, loaded)
+
+    june, may = dt.date(2024, 6, 1), dt.date(2024, 5, 1)
+    first = spark.createDataFrame(
+        [row("A", 6, june, dt.datetime(2024, 6, 2)), row("B", 6, may, dt.datetime(2024, 5, 2))], LEDGER_SCHEMA
+    )
+    stores = LabelStores(os.path.join(scratch_dir, "refresh"))
+    backfill_label_stores(spark, first, stores)
+    assert {r["snapshot_date"] for r in read_labels(spark, stores.gold).collect()} == {may, june}
+    # A later load restates June: the loan is no longer at month on book 6 there.
+    later = first.unionByName(spark.createDataFrame([row("A", 5, june, dt.datetime(2025, 2, 1))], LEDGER_SCHEMA))
+    corrected = later.where(~((later.loan_id == "A") & (later.installment_num == 6)))
+    affected, labels = refresh_label_months(spark, corrected, stores, "2025-01-01 00:00:00")
+    assert affected == [june] and labels.count() == 0
+    assert [r["snapshot_date"] for r in read_labels(spark, stores.gold).collect()] == [may]
