@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import mixing, sharding, token_files
+from creditmart.llm import language_id, mixing, quality, sharding, token_files
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -38,3 +38,17 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return (plan.select("doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).cast("long").alias("taken"),
                         "source", "times")
             .orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc_id"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_documents(read_table(spark, source_dir, "documents")).select(
+        "doc_id", *quality.MEASURES, "base_failed", "kept", "log_perplexity")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of them."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = language_id.hashed_part(F.col("doc_id"), 4) == 2
+    profiles = language_id.learn_profiles(documents.where(~held_out))
+    return language_id.identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
