@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import language_id, mixing, quality, sharding, token_files
+from creditmart.llm import language_id, mixing, near_duplicates, quality, sharding, token_files
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -52,3 +52,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = language_id.hashed_part(F.col("doc_id"), 4) == 2
     profiles = language_id.learn_profiles(documents.where(~held_out))
     return language_id.identify_languages(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their 4-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4).drop("fingerprint")
