@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import language_id, mixing, near_duplicates, quality, sharding, token_files
+from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, quality, sharding, token_files
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -57,3 +57,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their 4-word shingles."""
     return near_duplicates.group_near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4).drop("fingerprint")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is under a class bigram model learned from nine tenths of them."""
+    held_out = language_id.hashed_part(F.col("doc_id"), 10) == 0
+    return class_ngrams.score_texts(read_table(spark, source_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
