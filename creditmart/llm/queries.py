@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, quality, sharding, token_files
+from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, neighbours, quality, sharding, token_files
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -63,3 +63,8 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is under a class bigram model learned from nine tenths of them."""
     held_out = language_id.hashed_part(F.col("doc_id"), 10) == 0
     return class_ngrams.score_texts(read_table(spark, source_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), every=50, k=5)
