@@ -102,15 +102,15 @@ class ProfileMatcher:
         return self.langs[best], 1.0 - float(distance[best]) / (PROFILE_SIZE * len(own))
 
 
-def identify_languages(documents: DataFrame, profiles: pd.DataFrame) -> DataFrame:
-    """``documents`` with the columns lang_pred and score (0 to 1).
+def identify_languages(documents: DataFrame, profiles: pd.DataFrame, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``documents`` with two more columns: the predicted language and its score (0 to 1).
 
     ``und`` and 0 if the text is null or has no letter, or no language is known.
     Ties go to the first language by name. Only the text decides. Existing
-    columns named lang_pred or score are replaced.
+    columns of the same names are replaced.
     """
-    kept = documents.drop("lang_pred", "score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + ", lang_pred string, score double"
+    kept = documents.drop(*names)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema) + f", `{names[0]}` string, `{names[1]}` double"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ProfileMatcher(profiles)
@@ -121,7 +121,7 @@ def identify_languages(documents: DataFrame, profiles: pd.DataFrame) -> DataFram
                 found += [matcher.match(points[a:b]) for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([y for _, y in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.schema.names, *names])
 
     return kept.mapInArrow(predict, schema)
 
@@ -129,3 +129,11 @@ def identify_languages(documents: DataFrame, profiles: pd.DataFrame) -> DataFram
 def hashed_part(doc_id: Column, parts: int) -> Column:
     """A number from 0 to ``parts`` - 1 that depends on the doc_id as text; a null one counts as empty."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % parts
+
+
+def keep_identified(documents: DataFrame, min_score: float) -> DataFrame:
+    """The rows of ``documents`` whose text resembles one of its languages, with their columns."""
+    names = ("predicted language", "language score")
+    found = identify_languages(documents, learn_profiles(documents), names)
+    return found.where((F.col(f"`{names[0]}`") != UNKNOWN) & (F.col(f"`{names[1]}`") >= min_score)).select(
+        *[F.col(f"`{c}`") for c in documents.columns])

@@ -142,10 +142,10 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mix_documents(documents: DataFrame, **parameters) -> DataFrame:
     """The mixed corpus: rows of ``documents``, each as often as the mix takes it, in training order."""
     plan = plan_mix(documents, **parameters).select(
-        F.col("doc_id").alias("planned_id"), F.col("fingerprint").alias("planned_text"), "times")
-    plan = plan.dropDuplicates(["planned_id", "planned_text"])  # equal rows share one plan
+        F.col("doc_id").alias("planned id"), F.col("fingerprint").alias("planned text"), F.col("times").alias("planned times"))
+    plan = plan.dropDuplicates(["planned id", "planned text"])  # equal rows share one plan
     columns = [F.col(f"d.`{c}`") for c in documents.columns]
-    return (documents.alias("d").join(plan, F.xxhash64("d.doc_id", "d.text").eqNullSafe(F.col("planned_text"))
-                                      & F.col("d.doc_id").eqNullSafe(F.col("planned_id")))
-            .select(*columns, F.explode("times").alias("training time"))
+    return (documents.alias("d").join(plan, F.xxhash64("d.doc_id", "d.text").eqNullSafe(F.col("planned text"))
+                                      & F.col("d.doc_id").eqNullSafe(F.col("planned id")))
+            .select(*columns, F.explode("planned times").alias("training time"))
             .orderBy("training time", "d.doc_id").drop("training time"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.llm.characters import text_slices
@@ -132,3 +132,14 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     return (rows.drop("bands").join(known, ["set_a", "set_b"], "left")
             .select("doc_id", "fingerprint", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
+
+
+def keep_one_of_each(documents: DataFrame, **parameters) -> DataFrame:
+    """``documents`` with one row of each group, the one with the smallest doc_id, and all its columns."""
+    groups = group_near_duplicates(documents, **parameters)
+    chosen = (groups.groupBy("component_id", F.col("n_shingles") == 0).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+              .select(F.col("first.doc_id").alias("chosen id"), F.col("first.fingerprint").alias("chosen text")).distinct())
+    fingerprint = F.xxhash64("text")
+    same_row = Window.partitionBy("doc_id", fingerprint).orderBy(F.lit(1))
+    return (documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen id")) & (fingerprint == F.col("chosen text")), "left_semi")
+            .withColumn("copy number", F.row_number().over(same_row)).where("`copy number` = 1").drop("copy number"))

@@ -116,6 +116,6 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass, with their columns."""
-    good = judge_documents(documents).where("kept").select(F.col("fingerprint").alias("good")).distinct()
+    good = judge_documents(documents).where("kept").select(F.col("fingerprint").alias("good text")).distinct()
     fingerprint = F.xxhash64("doc_id", "text", "lang")
-    return documents.join(good, fingerprint == F.col("good"), "left_semi")
+    return documents.join(good, fingerprint == F.col("good text"), "left_semi")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, neighbours, quality, sharding, token_files
+from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, neighbours, pieces, quality, sharding, token_files
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -68,3 +68,9 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), every=50, k=5)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, with the text that these decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return pieces.decode_parts(pieces.encode_documents(read_table(spark, source_dir, "documents"), model), model)
