@@ -114,7 +114,8 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
              .select("node", "block", F.col("doc_id").alias("of"), F.col("fingerprint").alias("print"), "component",
                      F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+    # always a merge join: the list of clusters grows with the corpus, so it is never broadcast
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").hint("merge").join(
         tasks, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("print")))
 
     def compare(table):
