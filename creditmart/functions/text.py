@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Placeholder values the customer sources use for "unknown", as they appear in the raw files.
 PLACEHOLDER_VALUES = ["_", "!@9#%8", "NM", "_______", "__10000__"]
 
@@ -19,19 +21,22 @@ def _escape(s: str) -> str:
 
 
 def to_double(c: Column) -> Column:
-    """Read text as a double; non-numeric text becomes NULL, never an error."""
-    return c.try_cast("double")
+    """Read text as a double; anything but a plain decimal number becomes NULL, never an error.
+
+    A cast alone would also accept type suffixes such as the ``d`` of ``35d``.
+    """
+    return F.when(c.cast("string").rlike(NUMBER), c.try_cast("double"))
 
 
 def reads_as_non_negative(c: Column) -> Column:
     """True when the value reads as a number >= 0 (NaN and non-numbers are false)."""
-    v = c.try_cast("double")
+    v = to_double(c)
     return v.isNotNull() & ~F.isnan(v) & (v >= 0)
 
 
 def reads_in_range(c: Column, lo: float, hi: float) -> Column:
     """True when the value reads as a number in [lo, hi] (NaN and non-numbers are false)."""
-    v = c.try_cast("double")
+    v = to_double(c)
     return v.isNotNull() & ~F.isnan(v) & v.between(lo, hi)
 
 

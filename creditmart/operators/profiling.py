@@ -79,6 +79,8 @@ def bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
 def _bin_index(v: Column, start: float, width: float, bins: int) -> Column:
     """Equal-width bin of a value, clamped to [0, bins - 1]; NULL stays NULL (``greatest`` would skip it)."""
     raw = F.floor((v - F.lit(start)) / F.lit(width)).cast("int")
+    # the quotient can round across an edge: the edges themselves decide
+    raw = (raw + F.when(v >= F.lit(start) + (raw + 1) * F.lit(width), 1).when(v < F.lit(start) + raw * F.lit(width), -1).otherwise(0)).cast("int")
     return F.when(v.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
 
 

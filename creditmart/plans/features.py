@@ -210,20 +210,18 @@ def attributes_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_into_history(spark: SparkSession, incoming: DataFrame, history_path: str) -> DataFrame:
     """Merge new profile rows into a validity history keyed by (Customer_ID, valid_from).
 
-    Only the versions of customers that received rows are recomputed; the
-    result equals a history built from all rows at once. The merged table is
-    checkpointed before it replaces the old one.
+    The result equals a history built from all rows at once. It is written as a
+    new version of the table.
     """
     checkpoint_dir(spark)
     new_versions = incoming.select("Customer_ID", F.col("snapshot_date"))
-    existing = st.read_table(spark, history_path)
-    if existing is None:
+    newest, following = st.versions(spark, history_path)
+    if newest is None:
         combined = new_versions
     else:
-        combined = existing.select("Customer_ID", F.col("valid_from").alias("snapshot_date")).unionByName(new_versions)
-    history = validity_history(combined, "Customer_ID", "snapshot_date").checkpoint()
-    write_table(history, history_path, "customer_profile_history")
-    return spark.read.parquet(history_path)
+        combined = spark.read.parquet(newest).select("Customer_ID", F.col("valid_from").alias("snapshot_date")).unionByName(new_versions)
+    write_table(validity_history(combined, "Customer_ID", "snapshot_date"), following, "customer_profile_history")
+    return spark.read.parquet(following)
 
 
 def customer_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,10 +234,11 @@ def upsert_latest_clickstream(spark: SparkSession, incoming: DataFrame, path: st
     """Merge clickstream rows into the current-state table keyed by (Customer_ID, snapshot_date)."""
     checkpoint_dir(spark)
     incoming = incoming.select(*CLICKSTREAM_SCHEMA.names)
-    current = st.read_store(spark, path, CLICKSTREAM_SCHEMA)
-    merged = merge_latest(current, incoming, ["Customer_ID", "snapshot_date"], "loaded_at").checkpoint()
-    write_table(merged, path, "clickstream_latest")
-    return spark.read.schema(CLICKSTREAM_SCHEMA).parquet(path)
+    newest, following = st.versions(spark, path)
+    reader = spark.read.schema(CLICKSTREAM_SCHEMA)
+    current = reader.parquet(newest) if newest else spark.createDataFrame([], CLICKSTREAM_SCHEMA)
+    write_table(merge_latest(current, incoming, ["Customer_ID", "snapshot_date"], "loaded_at"), following, "clickstream_latest")
+    return reader.parquet(following)
 
 
 def clickstream_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:

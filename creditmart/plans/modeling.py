@@ -14,7 +14,6 @@ import json
 import logging
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,6 +30,7 @@ from pyspark.sql.types import (
 from creditmart.models import bank as mb
 from creditmart.models import metrics as mx
 from creditmart.models import training as tr
+from creditmart.models.boosting import BoostedModel
 from creditmart.models.scaler import apply_scaler as scale_rows, fit_scaler as fit_stats, scaler_stats_frame
 from creditmart.models.splits import TimeWindows, out_of_time_split as window_rows, stratified_folds as fold_rows, stratified_split as split_rows
 from creditmart.operators.joins import join_splitting_hot_keys
@@ -182,7 +182,6 @@ def train_model_version(
     source_dir: str,
     train_date=TRAIN_DATE,
     n_iter: int = 100,
-    parallelism: int = 16,
 ) -> DataFrame:
     """Whole training job; stores model, scaler, feature order and card under the version and verifies a reload."""
     checkpoint_dir(spark)
@@ -191,7 +190,7 @@ def train_model_version(
     table = split_table(spark, source_dir, train_date).checkpoint()
     train = table.where(F.col("split") == "train")
     stats = fit_stats(train, FEATURE_COLUMNS)
-    best, cv_score, _ = search_settings(spark, source_dir, train_date, n_iter, parallelism)
+    best, cv_score, _ = search_settings(spark, source_dir, train_date, n_iter)
     model = tr.fit_model(train, stats, best)
     log.info("best settings %s with cv score %.4f", best, cv_score)
     scored = tr.predict_probability(model, table, "probability").checkpoint()
@@ -223,7 +222,7 @@ SEARCH_SCHEMA = StructType(
 
 
 def search_settings(
-    spark: SparkSession, source_dir: str, train_date=TRAIN_DATE, n_iter: int = 100, parallelism: int = 16
+    spark: SparkSession, source_dir: str, train_date=TRAIN_DATE, n_iter: int = 100
 ) -> tuple[dict, float, list[float]]:
     """The seeded random search of a training date: best settings, its score and every candidate's score.
 
@@ -239,7 +238,7 @@ def search_settings(
         train = split_table(spark, source_dir, train_date).where(F.col("split") == "train")
         stats = fit_stats(train, FEATURE_COLUMNS)
         folds = fold_rows(train).checkpoint()
-        _, _, scores, _ = tr.random_search(folds, stats, n_iter=n_iter, parallelism=parallelism, refit=False)
+        _, _, scores, _ = tr.random_search(folds, stats, n_iter=n_iter, refit=False)
         candidates = tr.draw_candidates(n_iter)
         records = [(i, json.dumps(c), float(sc)) for i, (c, sc) in enumerate(zip(candidates, scores))]
         spark.createDataFrame(records, SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
@@ -278,7 +277,7 @@ def ensure_model(spark: SparkSession, source_dir: str, train_date=TRAIN_DATE) ->
 # Scoring
 
 
-def score_rows(model: PipelineModel, clicks: DataFrame, version: str) -> DataFrame:
+def score_rows(model: BoostedModel, clicks: DataFrame, version: str) -> DataFrame:
     """Predicted chance of default for clickstream rows; ``model_name`` carries the stored file name."""
     scored = tr.predict_probability(model, clicks, "model_predictions")
     return scored.select(
@@ -397,9 +396,9 @@ def train_boosted_trees(spark: SparkSession, source_dir: str, seed: int = 88) ->
     return scored.select("loan_id", "snapshot_date", "label", F.col("probability").cast("double"))
 
 
-def random_search(spark: SparkSession, source_dir: str, n_iter: int = 100, parallelism: int = 16) -> DataFrame:
+def random_search(spark: SparkSession, source_dir: str, n_iter: int = 100) -> DataFrame:
     """Best boosted-tree settings by seeded random search with three-fold cross-validation."""
-    best, cv_score, scores = search_settings(spark, source_dir, TRAIN_DATE, n_iter, parallelism)
+    best, cv_score, scores = search_settings(spark, source_dir, TRAIN_DATE, n_iter)
     schema = StructType(
         [
             StructField("n_estimators", IntegerType()),

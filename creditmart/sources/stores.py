@@ -199,10 +199,6 @@ def append_partitions(df: DataFrame, store: str, partition_cols: Sequence[str])
     df.write.mode("append").partitionBy(*partition_cols).parquet(store)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV export; quotes inside fields are doubled, NULL is an empty field."""
     (
@@ -212,6 +208,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -238,8 +236,33 @@ def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A written table, or None when it does not exist yet."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """A completely written table, or None when there is none yet."""
+    return spark.read.parquet(path) if path_exists(spark, os.path.join(path, "_SUCCESS")) else None
+
+
+def versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The newest completely written version of a state table, or None, and the folder for the next one.
+
+    A merge reads the first and writes the second, so a merge that stops midway
+    leaves the table as it was.
+    """
+    names = [f.getPath().getName() for f in _list(spark, path)] if path_exists(spark, path) else []
+    found = sorted(n for n in names if n.startswith("version="))
+    done = [n for n in found if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    following = int(found[-1].removeprefix("version=")) + 1 if found else 1
+    return os.path.join(path, done[-1]) if done else None, os.path.join(path, f"version={following:09d}")
+
+
+def _list(spark: SparkSession, path: str) -> list:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return list(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory())
 
 
 def snapshot_scan(spark: SparkSession, store: str, schema: StructType, snapshot_date) -> DataFrame:

@@ -96,26 +96,33 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def source_fingerprint(source_dir: str, with_files: bool = True) -> str:
-    """Identity of a source folder: its path, plus file sizes and times when it is local and asked for."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode() if "://" not in source_dir else source_dir.encode())
-    if with_files and os.path.isdir(source_dir):
-        for folder, _, files in sorted(os.walk(source_dir)):
-            for name in sorted(files):
-                stat = os.stat(os.path.join(folder, name))
-                digest.update(f"{name}:{stat.st_size}:{int(stat.st_mtime)}".encode())
-    return digest.hexdigest()[:12]
+def source_files(spark: SparkSession, source_dir: str) -> list[str]:
+    """Name, size and time of every file of a source folder, on any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = system.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
+def source_fingerprint(source_dir: str, files: list[str] = ()) -> str:
+    """Identity of a source folder: its path and, when given, its files."""
+    name = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1("\n".join([name, *files]).encode()).hexdigest()[:12]
 
 
 def store_root(spark: SparkSession, source_dir: str) -> str:
     """Folder holding every store derived from ``source_dir`` (as it is now) by this code version."""
-    return os.path.join(workspace_root(spark), f"src-{source_fingerprint(source_dir)}-{code_fingerprint()}")
+    fingerprint = source_fingerprint(source_dir, source_files(spark, source_dir))
+    return os.path.join(workspace_root(spark), f"src-{fingerprint}-{code_fingerprint()}")
 
 
 def stream_store_root(spark: SparkSession, source_dir: str) -> str:
     """Folder of the streaming jobs reading ``source_dir``: keyed by the folder only, so that a stream
     restarted after new files land resumes from its checkpoint."""
-    return os.path.join(workspace_root(spark), f"stream-{source_fingerprint(source_dir, False)}-{code_fingerprint()}")
+    return os.path.join(workspace_root(spark), f"stream-{source_fingerprint(source_dir)}-{code_fingerprint()}")
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:

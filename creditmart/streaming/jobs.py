@@ -36,11 +36,14 @@ from creditmart.sources.workspace import checkpoint_dir, stream_store_root
 ON_TIME_DAYS = 45
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming read of ``<source_dir>/<name>.parquet`` (a file in the folder, or a folder of files)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, source_dir: str, name: str, schema: StructType, batch_bytes: int = 4 * 2**30) -> DataFrame:
+    """A streaming read of ``<source_dir>/<name>.parquet`` (a file in the folder, or a folder of files).
+
+    A micro-batch takes as many new files as fit into ``batch_bytes``.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = os.path.join(source_dir, f"{name}.parquet")
-    if os.path.isdir(path):
+    if st.is_folder(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
@@ -71,7 +74,7 @@ def run_upserts(
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(buckets))).cast("int")
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(*schema_cols).withColumn("_bucket", bucket)
+        changed = batch.select(*schema_cols).withColumn("_bucket", bucket).checkpoint()  # the stateful plan runs once
         touched = [r["_bucket"] for r in changed.select("_bucket").distinct().collect()]  # at most `buckets`
         if not touched:
             return
@@ -185,8 +188,9 @@ def stream_score_new_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def score_batch(batch: DataFrame, epoch_id: int) -> None:
         scored = modeling.score_rows(model, batch, version).withColumn("model_version", F.lit(version))
-        # Each micro-batch writes its own folder, replaced on a replay, so the store never doubles rows.
-        scored.write.mode("overwrite").partitionBy("model_version", "snapshot_date").parquet(f"{root}/predictions/batch={epoch_id}")
+        # A replayed micro-batch replaces its own folders, so the store never doubles rows.
+        (scored.withColumn("batch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("model_version", "snapshot_date", "batch").parquet(f"{root}/predictions"))
 
     (
         clicks.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
