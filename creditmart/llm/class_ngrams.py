@@ -73,15 +73,16 @@ def exchange_step(before: np.ndarray, after: np.ndarray, classes: np.ndarray, tu
     is taken out of its class before the classes are compared. Half of the words
     move at a time, so that words that belong together don't change places.
     """
-    own = np.eye(EXCHANGE_CLASSES)[classes]
-    pairs = own.T @ after
-    totals = np.maximum(pairs.sum(axis=1), 1)
-    pull = np.log((pairs + 0.5) / totals[:, None] / totals[None, :])
-    score = before @ pull + after @ pull.T
-    number = np.arange(len(classes))
-    others = np.maximum(totals[classes] - after.sum(axis=1), 1)
-    for side, table, used in ((before, pairs.T, pull.T), (after, pairs, pull)):
-        without = np.log((np.maximum(table[classes] - side, 0) + 0.5) / others[:, None] / totals[None, :])
+    pairs = np.eye(EXCHANGE_CLASSES)[classes].T @ after
+    totals = pairs.sum(axis=1)
+    tokens = max(1.0, totals.sum())
+    # how much more often two classes meet than by chance; 0 for a class that is still empty
+    pull = lambda met, one, other: np.log((met + 1) / (one * other / tokens + 1))
+    known = pull(pairs, totals[:, None], totals[None, :])
+    score = before @ known + after @ known.T
+    number, others = np.arange(len(classes)), (totals[classes] - after.sum(axis=1))[:, None]
+    for side, table, used in ((before, pairs.T, known.T), (after, pairs, known)):
+        without = pull(np.maximum(table[classes] - side, 0), np.maximum(others, 0), totals[None, :])
         score[number, classes] += (side * (without - used[classes])).sum(axis=1)
     moves = number % 2 == turn % 2
     return np.where(moves, score.argmax(axis=1), classes)
