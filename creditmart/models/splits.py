@@ -64,7 +64,7 @@ def class_quotas(class_counts: dict[int, int], test_ratio: float) -> dict[int, i
 
 
 def stratified_split(
-    df: DataFrame, label: str = "label", test_ratio: float = 0.2, seed: int = 88, buckets: int = 256
+    df: DataFrame, label: str = "label", test_ratio: float = 0.2, seed: int = 88, buckets: int | None = None
 ) -> DataFrame:
     """Add ``split`` = 'train' or 'test', keeping the class shares of ``label`` in both parts.
 
@@ -80,7 +80,7 @@ def stratified_split(
     return ranked.withColumn("split", split).drop("_rank")
 
 
-def stratified_folds(df: DataFrame, label: str = "label", k: int = 3, seed: int = 42, buckets: int = 256) -> DataFrame:
+def stratified_folds(df: DataFrame, label: str = "label", k: int = 3, seed: int = 42, buckets: int | None = None) -> DataFrame:
     """Add ``fold`` in 0..k-1 so that, within each class, fold sizes differ by at most one."""
     ranked = exact_rank(df, [label], seed, buckets, "_rank")
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(int(k))).cast("int")).drop("_rank")

@@ -3,7 +3,7 @@
 A window ordered over a whole group (a label class, a split) would put every
 row of that group in one task. Instead rows are cut into ``buckets`` ordered
 ranges; the per-(group, bucket) totals -- a table of at most
-``groups x buckets`` rows -- are turned into running totals and broadcast back,
+``groups x buckets`` rows -- are turned into running totals and joined back,
 and only the rows of one (group, bucket) are ordered together. The results are
 exact whatever the cut points.
 
@@ -12,13 +12,14 @@ Two ways to form buckets:
 * ``quantile_buckets``: ranges of a numeric key cut at approximate quantiles
   and assigned by binary search, so equal keys always share a bucket (for
   scores and values);
-* ``hash_buckets``: a seeded hash and its bucket, for a reproducible shuffle
-  that does not depend on partitioning.
+* ``hash_buckets``: ranges of a seeded hash, for a reproducible shuffle that
+  depends neither on partitioning nor on the number of buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 256
+#: Rows of a hash bucket, on average, when their number is not given.
+BUCKET_ROWS = 500_000
 
 
 def _group_cols(partition_cols: Sequence[str]) -> list[str]:
@@ -53,11 +56,11 @@ def quantile_buckets(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) ->
     return bucketizer.transform(as_double).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_key")
 
 
-def hash_buckets(df: DataFrame, seed: int, buckets: int = DEFAULT_BUCKETS, cols: Sequence[str] | None = None) -> DataFrame:
-    """Add ``_hash`` (a seeded 64-bit hash of the row) and ``_bucket`` derived from it."""
+def hash_buckets(df: DataFrame, seed: int, buckets: int, cols: Sequence[str] | None = None) -> DataFrame:
+    """Add ``_hash`` (a seeded 64-bit hash of the row) and ``_bucket``, the part of the hash range it lies in."""
     cols = list(cols) if cols else df.columns
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
-    return df.withColumn("_hash", h).withColumn(BUCKET, F.pmod(F.col("_hash"), F.lit(int(buckets))))
+    return df.withColumn("_hash", h).withColumn(BUCKET, F.floor((F.col("_hash") / F.lit(2.0**64) + 0.5) * int(buckets)))
 
 
 def exclusive_running_sums(
@@ -83,7 +86,7 @@ def exclusive_running_sums(
     )
     # Null-safe keys: a NULL group is a group like any other.
     matches = [keyed[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)]
-    joined = keyed.join(F.broadcast(offsets), matches, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
+    joined = keyed.join(offsets, matches, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
     w_rows = Window.partitionBy(*gcols, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *keyed.columns,
@@ -96,15 +99,16 @@ def exact_rank(
     df: DataFrame,
     partition_cols: Sequence[str],
     seed: int,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     rank_col: str = "rank",
 ) -> DataFrame:
     """A 0-based position of each row within its group in a seeded pseudo-random order.
 
-    The order is by (hash bucket, hash, every column), so the same rows get the
-    same positions however the input is partitioned; identical rows are
-    interchangeable.
+    The order is by (hash, every column), so the same rows get the same positions
+    however the input is partitioned; identical rows are interchangeable. The
+    number of buckets follows the number of rows unless it is given.
     """
+    buckets = buckets or max(1, ceil(df.count() / BUCKET_ROWS))
     original = df.columns
     hashed = hash_buckets(df, seed, buckets, original).withColumn("_one", F.lit(1).cast("long"))
     ranked = exclusive_running_sums(hashed, partition_cols, ["_hash", *original], ["_one"])

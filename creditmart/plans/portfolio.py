@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from creditmart.functions import delinquency as d
 from creditmart.operators import features as fx
 from creditmart.operators import loans
-from creditmart.operators.joins import join_splitting_hot_keys
 from creditmart.operators.versions import latest_per_key
 from creditmart.plans.labels import BACKFILL_END, BACKFILL_START
 from creditmart.plans.modeling import label_rows
@@ -24,11 +23,17 @@ from creditmart.sources import stores as st
 from creditmart.sources.tables import read_attributes, read_financials, read_ledger
 
 DEFAULT_DPD = 30
+#: What the silver rules and the choice of the latest version read.
+STATE_COLUMNS = ("loan_id", "snapshot_date", "loaded_at", "installment_num", "due_amt", "overdue_amt")
 
 
-def current_silver(ledger: DataFrame) -> DataFrame:
-    """Silver rules applied to the latest version of each (loan, month-start snapshot)."""
-    return loans.silver_loans(loans.latest_loan_states(loans.month_starts(ledger)))
+def current_silver(ledger: DataFrame, *more: str) -> DataFrame:
+    """Silver rules applied to the latest version of each (loan, month-start snapshot).
+
+    Only ``STATE_COLUMNS`` and the ``more`` named ones are read and shuffled.
+    """
+    states = loans.month_starts(ledger).select(*STATE_COLUMNS, *more)
+    return loans.silver_loans(loans.latest_loan_states(states))
 
 
 def silver_range(ledger: DataFrame, start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:
@@ -62,14 +67,17 @@ def vintage_curve(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
 
 
 def monthly_position(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
-    """Per snapshot: active loans, balance, positive overdue amount and loans ``dpd``+ days past due."""
+    """Per snapshot: active loans, balance, positive overdue amount and loans ``dpd``+ days past due.
+
+    ``silver`` has one row per loan and snapshot, so loans are counted without a distinct.
+    """
     return silver.groupBy("snapshot_date").agg(
-        F.count_distinct("loan_id").alias("active_loans"),
+        F.count("loan_id").alias("active_loans"),
         F.sum(F.col("balance").cast("double")).alias("total_balance"),
         F.sum(F.when(F.col("overdue_amt") > 0, F.col("overdue_amt").cast("double")).otherwise(F.lit(0.0))).alias(
             "total_overdue"
         ),
-        F.count_distinct(F.when(is_bad(dpd), F.col("loan_id"))).alias("delinquent_loans"),
+        F.count(F.when(is_bad(dpd), F.col("loan_id"))).alias("delinquent_loans"),
     )
 
 
@@ -113,12 +121,16 @@ def borrower_risk(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
 
 
 def exposure_by(loans_at: DataFrame, customers: DataFrame, category: str) -> DataFrame:
-    """Balance by a customer category: loans are reduced per (customer, loan) before the join."""
-    per_loan = loans_at.groupBy("Customer_ID", "loan_id").agg(F.sum(F.col("balance").cast("double")).alias("_balance"))
-    joined = join_splitting_hot_keys(per_loan, customers.select("Customer_ID", category), ["Customer_ID"], "left")
+    """Balance by a customer category. Both inputs have one row per loan and per customer.
+
+    Loans are added up per customer before the join, so no customer is a hot key there.
+    """
+    per_customer = loans_at.groupBy("Customer_ID").agg(
+        F.count("loan_id").alias("_loans"), F.sum(F.col("balance").cast("double")).alias("_balance"))
+    joined = per_customer.join(customers.select("Customer_ID", category), "Customer_ID", "left")
     return joined.groupBy(category).agg(
-        F.count_distinct("Customer_ID").alias("customers"),
-        F.count_distinct("loan_id").alias("loans"),
+        F.count("Customer_ID").alias("customers"),
+        F.sum("_loans").alias("loans"),
         F.sum("_balance").alias("total_balance"),
     )
 
@@ -160,12 +172,12 @@ def final_outcome_of(silver: DataFrame, before="2024-01-01", installment: int =
 
 def vintage_default_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default curve by loan vintage and month on book: bad now and ever so far."""
-    return vintage_curve(current_silver(read_ledger(spark, source_dir)))
+    return vintage_curve(current_silver(read_ledger(spark, source_dir), "loan_start_date"))
 
 
 def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly portfolio position of the current-state ledger."""
-    return monthly_position(current_silver(read_ledger(spark, source_dir)))
+    return monthly_position(current_silver(read_ledger(spark, source_dir), "balance"))
 
 
 def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,12 +187,12 @@ def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per borrower: number of loans, worst DPD, defaulted loans and last month seen."""
-    return borrower_risk(current_silver(read_ledger(spark, source_dir)))
+    return borrower_risk(current_silver(read_ledger(spark, source_dir), "Customer_ID"))
 
 
 def exposure_by_occupation(spark: SparkSession, source_dir: str, snapshot_date="2024-12-01") -> DataFrame:
     """Outstanding balance of one month by the borrower's latest occupation."""
-    month = loans.at_snapshot(current_silver(read_ledger(spark, source_dir)), snapshot_date)
+    month = loans.at_snapshot(current_silver(read_ledger(spark, source_dir), "Customer_ID", "balance"), snapshot_date)
     latest = latest_per_key(fx.silver_attributes(read_attributes(spark, source_dir)), "Customer_ID", "snapshot_date")
     return exposure_by(month, latest, "Occupation").select("Occupation", "customers", "loans", "total_balance")
 

@@ -142,3 +142,13 @@ def test_running_sums_keep_null_groups(spark):
     df = spark.createDataFrame([(None, i) for i in range(5)] + [("a", i) for i in range(3)], "g string, v int")
     ranks = sorted((r["g"] or "", r["rank"]) for r in exact_rank(df, ["g"], 1, buckets=2).collect())
     assert ranks == [("", 0), ("", 1), ("", 2), ("", 3), ("", 4), ("a", 0), ("a", 1), ("a", 2)]
+
+
+def test_ranks_do_not_depend_on_the_number_of_buckets(spark):
+    from creditmart.operators.ranking import exact_rank
+
+    df = spark.range(500).selectExpr("id % 2 g", "id v")
+    few, many = ({(r["g"], r["v"]): r["rank"] for r in exact_rank(df.repartition(n), ["g"], 7, buckets=b).collect()}
+                 for n, b in ((1, None), (5, 40)))
+    assert few == many
+    assert sorted(few.values()) == sorted([*range(250)] * 2)

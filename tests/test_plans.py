@@ -41,3 +41,11 @@ def test_portfolio_reports_stay_on_the_jvm(spark, sf001):
     for job in (portfolio.customer_risk_profile, portfolio.vintage_default_curve, portfolio.portfolio_monthly_summary):
         plan = _plan(job(spark, sf001))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_portfolio_reports_read_and_shuffle_only_what_they_need(spark, sf001):
+    plan = _plan(portfolio.portfolio_monthly_summary(spark, sf001))
+    columns = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "balance" in columns
+    assert not any(c in columns for c in ("Customer_ID", "paid_amt", "loan_amt", "tenure"))
+    assert plan.count("Exchange hashpartitioning") == 2  # latest versions, then totals by month
