@@ -13,20 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from creditmart.llm.characters import FACTOR, mixed
 from creditmart.llm.words import gather_runs, split_words, starts_of, word_codes
 
 #: A band of 5 equal registers makes a candidate. At a similarity of 0.8, all 32 bands miss with a chance of 3 in a million.
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly over the hash range."""
-    hashes = (hashes ^ (hashes >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    hashes = (hashes ^ (hashes >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return hashes ^ (hashes >> np.uint64(33))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.characters import count_flags, flat_bytes, text_slices
+from creditmart.llm.characters import FACTOR, count_flags, flat_bytes, mixed, text_slices, word_hashes
 from creditmart.llm.perplexity import CharacterModel, count_ngrams, text_ngrams
 from creditmart.llm.tables import written
 from creditmart.llm.words import split_words, starts_of, word_codes
@@ -26,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: A band reaches this many interquartile ranges beyond the quartiles of its language's log perplexities.
 BAND_WIDTH = 4.0
+#: And at least this far, for languages with few different texts.
+LEAST_REACH = 0.1
 SYMBOL_BYTES = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 SPACE_BYTES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 CONTINUED_BYTES = (np.arange(256) & 0xC0) == 0x80
@@ -61,12 +63,25 @@ def repeated_words(counts: np.ndarray, words: pa.Array) -> np.ndarray:
     return np.bincount(text[covered], minlength=len(counts))
 
 
+def text_prints(counts: np.ndarray, words: pa.Array) -> np.ndarray:
+    """The smallest hash of each text's 3-word windows: copies share it, and so do most near copies."""
+    hashes, found = word_hashes(words), np.full(len(counts), np.iinfo(np.int64).max)
+    text = np.repeat(np.arange(len(counts)), counts)
+    if len(text) > 2:
+        windows = mixed((hashes[:-2] * FACTOR + hashes[1:-1]) * FACTOR + hashes[2:]).view(np.int64)
+        whole = text[:-2] == text[2:]
+        filled = np.flatnonzero(counts > 2)
+        found[filled] = np.minimum.reduceat(windows[whole], starts_of(counts[filled] - 2)[:-1]) if len(filled) else 0
+    return found
+
+
 def measure_texts(texts: pa.Array, model: CharacterModel) -> dict[str, np.ndarray]:
     counts, words = split_words(texts)
     starts, flat = flat_bytes(texts)
     ngram_starts, ngrams = text_ngrams(texts)
     scores = np.concatenate(([0.0], np.cumsum(model.score(ngrams), dtype=np.float64)))[ngram_starts]
     return {
+        "text_print": text_prints(counts, words),
         "n_words": counts,
         "word_chars": count_flags(~(SPACE_BYTES | CONTINUED_BYTES)[flat], starts),
         "n_symbols": count_flags(SYMBOL_BYTES[flat], starts),
@@ -83,35 +98,40 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     log_perplexity (natural log, per character), base_failed (fewer than
     ``MIN_WORDS`` words, or over ``MAX_REPEATED`` percent in repeated windows)
     and kept (not failed and inside the perplexity band of its lang; a null lang
-    has a band of its own). A null text has no words and fails. Equal rows get
+    has a band of its own). Exact and near copies
+    of a text count about once for its band. A null text has no words and fails. Equal rows get
     equal verdicts. Other columns are ignored.
     """
     model = documents.sparkSession.sparkContext.broadcast(CharacterModel.fit(count_ngrams(documents)))
 
+    kept = ["doc_id", "fingerprint", "lang"]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [measure_texts(texts, model.value) for _, texts in text_slices(batch.column("text"))]
             if parts:
                 values = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("fingerprint"), batch.column("lang"),
+                    [*map(batch.column, kept),
                      *[pa.array(v, pa.float64() if k == "log_perplexity" else pa.int64()) for k, v in values.items()]],
-                    ["doc_id", "fingerprint", "lang", *values])
+                    [*kept, *values])
 
     measured = written(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text", "lang").alias("fingerprint"), "lang", "text")
-        .mapInArrow(measure, "doc_id long, fingerprint long, lang string, " + ", ".join(f"{m} long" for m in MEASURES)
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text", "lang").alias("fingerprint"),
+                         "lang", "text")
+        .mapInArrow(measure, "doc_id long, fingerprint long, lang string, text_print long, " + ", ".join(f"{m} long" for m in MEASURES)
                     + ", log_perplexity double"), "quality")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
-    bands = (measured.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"))
-             .select("band_lang", (F.col("q")[0] - BAND_WIDTH * (F.col("q")[1] - F.col("q")[0])).alias("lowest"),
-                     (F.col("q")[1] + BAND_WIDTH * (F.col("q")[1] - F.col("q")[0])).alias("highest")))
+    reach = F.greatest(BAND_WIDTH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_REACH))
+    bands = (measured.where("not base_failed").groupBy(F.col("lang").alias("band_lang"), "text_print").agg(F.min("log_perplexity").alias("log_perplexity"))
+             .groupBy("band_lang").agg(quartiles.alias("q"))
+             .select("band_lang", (F.col("q")[0] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest")))
     inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
     return (measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("band_lang", "lowest", "highest"))
+            .drop("band_lang", "lowest", "highest", "text_print"))
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:

@@ -145,6 +145,17 @@ def test_perplexity_rejects_noise(spark, documents):
     assert not verdicts[900] and sum(verdicts[i] for i in range(120)) >= 118
 
 
+def test_copies_do_not_narrow_the_perplexity_band(spark):
+    r = random.Random(3)
+    texts = [made_up_text(r, "aa", 120) for _ in range(40)]
+    words = made_up_text(r, "aa", 120).replace("tan", "mi").split()  # unlike the others, but still clean
+    for near in (False, True):
+        copies = [" ".join([*words[:i % 120], f"lo{'mi' * (i % 7)}", *words[i % 120 + 1:]] if near else words) for i in range(160)]
+        rows = [(i, text, "aa") for i, text in enumerate(texts + copies)]
+        kept = {x.doc_id for x in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+        assert len(kept & set(range(40))) >= 38
+
+
 def test_languages(documents, nothing):
     profiles = language_id.learn_profiles(documents.where("doc_id % 2 = 0"))
     found = {r.doc_id: r for r in language_id.identify_languages(documents, profiles).collect()}
