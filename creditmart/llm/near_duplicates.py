@@ -24,6 +24,7 @@ from creditmart.llm.characters import text_slices
 from creditmart.llm.components import connected_components
 from creditmart.llm.minhash import BANDS, REGISTERS, band_keys, estimated_similarity, mixed, shingle_sets, sketches
 from creditmart.llm.tables import written
+from creditmart.llm.words import WORD_PATTERN
 
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 #: A block of a cluster holds about so many classes and shingles at most.
@@ -92,7 +93,8 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     Two documents are linked if their sets share at least ``min_percent`` of
     their shingles. Returns one row per row of ``documents``: doc_id,
     fingerprint (of the text), n_shingles, component_id (the smallest doc_id that
-    links reach, itself included) and kept (whether that is its own). A text that
+    links reach, itself included), kept (whether that is its own) and group (a
+    number that only rows of one group share, whatever their doc_ids). A text that
     is null or has no words is linked with nothing. Rows with null doc_id take
     part; their group has a null component_id only if all its doc_ids are null.
     Other columns are ignored.
@@ -128,19 +130,25 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     groups = connected_components(links)
     known = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    known = known.join(firsts, "component").select("set_a", "set_b", "component_id", F.lit(True).alias("found"))
+    known = known.join(firsts, "component").select("set_a", "set_b", "component_id", "component", F.lit(True).alias("found"))
     component = F.when(F.col("found"), F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.drop("bands").join(known, ["set_a", "set_b"], "left")
             .select("doc_id", "fingerprint", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), F.coalesce("component", "row").alias("group")))
 
 
 def keep_one_of_each(documents: DataFrame, **parameters) -> DataFrame:
-    """``documents`` with one row of each group, the one with the smallest doc_id, and all its columns."""
-    groups = group_near_duplicates(documents, **parameters)
-    chosen = (groups.groupBy("component_id", F.col("n_shingles") == 0).agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-              .select(F.col("first.doc_id").alias("chosen id"), F.col("first.fingerprint").alias("chosen text")).distinct())
+    """``documents`` with one row of each group, the one with the smallest doc_id, and all its columns.
+
+    Texts without words are groups of their own, so all of them stay.
+    """
+    groups = group_near_duplicates(documents, **parameters).where("n_shingles > 0")
+    chosen = (groups.groupBy("group").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+              .select(F.col("first.doc_id").alias("chosen id"), F.col("first.fingerprint").alias("chosen text")))
     fingerprint = F.xxhash64("text")
     same_row = Window.partitionBy("doc_id", fingerprint).orderBy(F.lit(1))
-    return (documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen id")) & (fingerprint == F.col("chosen text")), "left_semi")
-            .withColumn("copy number", F.row_number().over(same_row)).where("`copy number` = 1").drop("copy number"))
+    has_words = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    return (documents.where(has_words)
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen id")) & (fingerprint == F.col("chosen text")), "left_semi")
+            .withColumn("copy number", F.row_number().over(same_row)).where("`copy number` = 1").drop("copy number")
+            .union(documents.where(~has_words)))

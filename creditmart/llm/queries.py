@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their 4-word shingles."""
-    return near_duplicates.group_near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4).drop("fingerprint")
+    return near_duplicates.group_near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4).drop("fingerprint", "group")
 
 
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:

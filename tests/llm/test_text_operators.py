@@ -125,6 +125,14 @@ def test_near_duplicates_equal_brute_force(documents, nothing, rows):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    r = random.Random(6)
+    texts = [made_up_text(r, "aa", 80) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, texts[0]), (8, texts[5]), (None, ""), (None, None), (None, "")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in kept) == sorted((d or 0, t or "") for d, t in rows[:6] + rows[8:])
+
+
 def test_quality_measures(documents, nothing, rows):
     found = {r.doc_id: r for r in quality.judge_documents(documents).collect()}
     for doc_id, text, *_ in rows:
