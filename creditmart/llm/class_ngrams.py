@@ -1,9 +1,9 @@
 """A Brown class bigram model: P(word | previous word) = P(class | previous class) * P(word | class).
 
-Frequent words get their classes by exchange clustering, rarer ones by their
-endings. Every training word is counted. Texts are encoded once, in chunks that
-hold their own vocabulary; counts then reach the texts by one join on
-(chunk, word) rows instead of one row per word of running text.
+Every training word gets its class by exchange clustering over all word pairs.
+Texts are encoded once, in chunks that hold their own vocabulary; numbers and
+counts of words then reach the texts by one join on (chunk, word) rows instead of
+one row per word of running text. The classes are one byte per different word.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from creditmart.llm.words import split_words, word_codes
 
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 16_000_000
-#: Words that take part in the exchange, the most frequent ones, and their classes. These bound all that the driver sees.
-EXCHANGE_WORDS, EXCHANGE_CLASSES, EXCHANGE_ROUNDS = 4_096, 64, 10
-#: Rarer words are classed by their last letter (folded to 48 values) and the mark after it.
+EXCHANGE_CLASSES, EXCHANGE_ROUNDS = 64, 10
+#: Words that training lacks are classed like most training words with their last letter (folded to 48 values) and the mark after it.
 ENDINGS, MARKS = 48, ("", ".", ",", "|")
-CLASSES = EXCHANGE_CLASSES + ENDINGS * len(MARKS) + 1
+CLASSES = EXCHANGE_CLASSES + 1
 #: Texts begin and end with this class, which has one member.
 END = CLASSES - 1
+#: The neighbours of words that make up about so many tokens are kept together, and so many words are moved at once.
+BUCKET_TOKENS, MOVED_WORDS = 1_000_000, 5_000
 #: Added to word counts, and weight of the class frequencies in transitions.
 WORD_SMOOTHING, CLASS_SMOOTHING = 0.1, 4.0
 
@@ -56,76 +57,132 @@ def encode_chunks(documents: DataFrame) -> DataFrame:
         encode, "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words array<string>, n array<long>")
 
 
-def ending_classes(words: pa.Array) -> np.ndarray:
-    """Class of each word by its ending."""
+def word_endings(words: pa.Array) -> np.ndarray:
+    """Number of each word's ending."""
     last, mark = pc.utf8_slice_codeunits(words, -1), np.zeros(len(words), np.int64)
     for i, sign in enumerate(MARKS[1:], 1):
         mark[pc.equal(last, sign).to_numpy(zero_copy_only=False)] = i
     letters = pc.utf8_slice_codeunits(pc.utf8_rtrim(words, characters="".join(MARKS)), -1).dictionary_encode()
     folded = np.array([ord(c) % ENDINGS if c else 0 for c in letters.dictionary.to_pylist()] or [0], np.int64)
-    return EXCHANGE_CLASSES + mark * ENDINGS + folded[letters.indices.to_numpy(zero_copy_only=False)]
+    return mark * ENDINGS + folded[letters.indices.to_numpy(zero_copy_only=False)]
 
 
-def exchange_step(before: np.ndarray, after: np.ndarray, classes: np.ndarray, turn: int) -> np.ndarray:
-    """Classes after every word whose turn it is has moved to where the training text is most likely.
+def best_classes(before: np.ndarray, after: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each word, the class in which the training text is most likely.
 
-    ``before`` and ``after`` count, for each word, the classes next to it. A word
-    is taken out of its class before the classes are compared. Half of the words
-    move at a time, so that words that belong together don't change places.
+    ``before`` and ``after`` count, for each word, the classes next to it;
+    ``pairs`` counts how often each class follows each. A word is taken out of its
+    class before the classes are compared.
     """
-    pairs = np.eye(EXCHANGE_CLASSES)[classes].T @ after
-    totals = pairs.sum(axis=1)
-    tokens = max(1.0, totals.sum())
+    ahead, behind = pairs.sum(axis=1), pairs.sum(axis=0)
+    tokens = max(1.0, ahead.sum())
     # how much more often two classes meet than by chance; 0 for a class that is still empty
     pull = lambda met, one, other: np.log((met + 1) / (one * other / tokens + 1))
-    known = pull(pairs, totals[:, None], totals[None, :])
-    score = before @ known + after @ known.T
-    number, others = np.arange(len(classes)), (totals[classes] - after.sum(axis=1))[:, None]
-    for side, table, used in ((before, pairs.T, known.T), (after, pairs, known)):
-        without = pull(np.maximum(table[classes] - side, 0), np.maximum(others, 0), totals[None, :])
+    known = pull(pairs, ahead[:, None], behind[None, :])
+    score, number = before @ known + after @ known.T, np.arange(len(classes))
+    for side, table, used, own, others in ((before, pairs.T, known.T, behind, ahead), (after, pairs, known, ahead, behind)):
+        left = np.maximum(own[classes] - side.sum(axis=1), 0)[:, None]
+        without = pull(np.maximum(table[classes] - side, 0), left, others[None, :])
         score[number, classes] += (side * (without - used[classes])).sum(axis=1)
-    moves = number % 2 == turn % 2
-    return np.where(moves, score.argmax(axis=1), classes)
+    return score.argmax(axis=1)
 
 
-def exchange_classes(chunks: DataFrame, words: list[str]) -> np.ndarray:
-    """Exchange clustering of ``words`` by their neighbours in all training texts.
+def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFrame, int]:
+    """The neighbours of all ``size`` training words, and how many words share a row.
 
-    Spark counts the pairs once. In each round it adds them up by the classes of
-    that round; the driver gets two counts per word and class.
+    Row ``bucket`` has those of the words from ``bucket * span`` on as int32 arrays:
+    words (counted from there), others (twice the neighbour's number, and 1 more if it
+    comes after the word) and n.
     """
-    size = len(words)
-    if not size:
-        return np.zeros(0, np.int64)
+    span = -(-size // (1 + tokens // BUCKET_TOKENS))
+    names = ["bucket", "words", "others", "n"]
+
+    def packed(bucket: int, keys: np.ndarray, n: np.ndarray) -> tuple:
+        return bucket, *(x.astype("<i4").tobytes() for x in (keys >> 32, keys & 0xFFFFFFFF, n))
+
+    def table(rows: list[tuple]) -> dict:
+        return {k: pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i, k in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk = ChunkText(batch, row)
-                numbers = pc.fill_null(pc.index_in(chunk.words, value_set=pa.array(words, pa.string())), size).to_numpy(zero_copy_only=False)
-                own = numbers[chunk.codes].astype(np.int64)
-                good = (own[:-1] < size) & (own[1:] < size) & chunk.training[:-1] & (chunk.text[:-1] == chunk.text[1:])
-                pairs, n = np.unique((own[:-1] * size + own[1:])[good], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"a": (pairs // size).astype(np.int32), "b": (pairs % size).astype(np.int32), "n": n})
-
-    pairs = written(chunks.select("held_out", "lengths", "codes", "words").mapInArrow(count, "a int, b int, n long")
-                    .groupBy("a", "b").agg(F.sum("n").alias("n")), "word-pairs")
-    classes = np.arange(size) % EXCHANGE_CLASSES
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size * EXCHANGE_CLASSES))
+                own = chunk.numbers[chunk.codes].astype(np.int64)
+                good = chunk.training[:-1] & (chunk.text[:-1] == chunk.text[1:])
+                pairs, n = np.unique((own[:-1][good] << 32) + own[1:][good], return_counts=True)
+                one, other = pairs >> 32, pairs & 0xFFFFFFFF
+                for side, (word, neighbour) in enumerate(((other, one), (one, other))):
+                    keys = (word << 32) + 2 * neighbour + side
+                    order = np.argsort(keys)
+                    keys = keys[order]
+                    bucket = (keys >> 32) // span
+                    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(keys) else [0]
+                    yield pa.RecordBatch.from_pydict(table([
+                        packed(int(bucket[a]), keys[a:b] - (bucket[a] * span << 32), n[order[a:b]]) for a, b in zip(cuts, cuts[1:])]))
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        words, others, n = (np.concatenate([np.frombuffer(x.as_py(), "<i4") for x in blocks.column(k)]) for k in names[1:])
+        keys = (words.astype(np.int64) << 32) + others.view(np.uint32)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        return pa.table(table([packed(blocks.column("bucket")[0].as_py(), keys[first], np.add.reduceat(n[order], first))]))
+
+    schema = "bucket long, words binary, others binary, n binary"
+    return written(chunks.select("held_out", "lengths", "codes", "numbers").mapInArrow(count, schema)
+                   .groupBy("bucket").applyInArrow(merge, schema), "word-neighbours"), span
+
+
+def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
+    """Exchange clustering of all ``size`` training words by their neighbours in all training texts.
+
+    Spark counts the neighbours once. In each round it adds up how often classes
+    meet, and each task then moves its own words. Half of the words move at a time,
+    so that words that belong together don't change places.
+    """
+    classes = (np.arange(size) % EXCHANGE_CLASSES).astype(np.uint8)
+    if not size:
+        return classes
+    neighbours, span = word_neighbours(chunks, size, tokens)
+    context = chunks.sparkSession.sparkContext
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            a, b, n = (batch.column(c).to_numpy() for c in ("a", "b", "n"))
-            total[0] += np.bincount(b.astype(np.int64) * EXCHANGE_CLASSES + classes[a], n, total.shape[1])
-            total[1] += np.bincount(a.astype(np.int64) * EXCHANGE_CLASSES + classes[b], n, total.shape[1])
-        side, place = np.nonzero(total)
-        yield pa.RecordBatch.from_pydict({"side": side.astype(np.int32), "place": place.astype(np.int32), "n": total[side, place]})
+            for i in range(batch.num_rows):
+                yield batch.column("bucket")[i].as_py() * span, *(np.frombuffer(batch.column(k)[i].as_py(), "<i4") for k in ("words", "others", "n"))
 
     for turn in range(EXCHANGE_ROUNDS):
-        found = (pairs.mapInArrow(neighbours, "side int, place int, n double").groupBy("side", "place").agg(F.sum("n").alias("n")).toPandas())
-        total = np.zeros((2, size * EXCHANGE_CLASSES))
-        total[found["side"], found["place"]] = found["n"]
-        classes = exchange_step(*total.reshape(2, size, EXCHANGE_CLASSES), classes, turn)
+        shared = context.broadcast(classes)
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(EXCHANGE_CLASSES**2)
+            for start, words, others, n in rows_of(batches):
+                after = others & 1 == 1
+                pair = shared.value[start + words[after]].astype(np.int64) * EXCHANGE_CLASSES + shared.value[others[after] >> 1]
+                total += np.bincount(pair, n[after], len(total))
+            yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
+
+        found = neighbours.mapInArrow(meet, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+        pairs = np.zeros(EXCHANGE_CLASSES**2)
+        pairs[found["pair"]] = found["n"]
+        pairs = pairs.reshape(EXCHANGE_CLASSES, EXCHANGE_CLASSES)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start, words, others, n in rows_of(batches):
+                own = shared.value[start:start + span].copy()
+                for first in range(0, len(own), MOVED_WORDS):
+                    a, b = np.searchsorted(words, [first, first + MOVED_WORDS])
+                    part = own[first:first + MOVED_WORDS]
+                    place = ((others[a:b] & 1) * len(part) + words[a:b] - first).astype(np.int64) * EXCHANGE_CLASSES + shared.value[others[a:b] >> 1]
+                    sides = np.bincount(place, n[a:b], 2 * len(part) * EXCHANGE_CLASSES).reshape(2, len(part), EXCHANGE_CLASSES)
+                    moves = np.flatnonzero(((start + first + np.arange(len(part))) // EXCHANGE_CLASSES % 2 == turn % 2) & sides.any(axis=(0, 2)))
+                    part[moves] = best_classes(sides[0, moves], sides[1, moves], part[moves], pairs)
+                yield pa.RecordBatch.from_pydict({"start": pa.array([start], pa.int64()), "classes": pa.array([own.tobytes()], pa.binary())})
+
+        classes = classes.copy()
+        for row in neighbours.mapInArrow(move, "start long, classes binary").collect():
+            classes[row["start"]:row["start"] + span] = np.frombuffer(row["classes"], np.uint8)
+        shared.unpersist()
     return classes
 
 
@@ -139,20 +196,20 @@ class ChunkText:
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.held_out = get("held_out").values.to_numpy(zero_copy_only=False)
         self.training = ~self.held_out[self.text]
-        self.words = get("words").values if "words" in batch.schema.names else None
+        #: of the chunk's words: their numbers, or -1 less their ending if training lacks them
+        self.numbers = np.frombuffer(get("numbers").as_py(), "<i4")
 
 
 @dataclass
 class ClassModel:
-    words: list[str]
-    classes: np.ndarray
+    classes: np.ndarray  #: by word number
+    by_ending: np.ndarray  #: for words that training lacks
     transitions: np.ndarray | None = None  #: log10 P(class | previous class)
     mass: np.ndarray | None = None  #: smoothed size of each class
 
-    def classes_of(self, words: pa.Array) -> np.ndarray:
-        found = ending_classes(words)
-        place = pc.index_in(words, value_set=pa.array(self.words, pa.string())).fill_null(-1).to_numpy(zero_copy_only=False)
-        found[place >= 0] = self.classes[place[place >= 0]]
+    def classes_of(self, numbers: np.ndarray) -> np.ndarray:
+        found = self.by_ending[np.maximum(-1 - numbers, 0)]
+        found[numbers >= 0] = self.classes[numbers[numbers >= 0]]
         return found
 
     def steps(self, chunk: ChunkText, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,59 +234,81 @@ def score_texts(documents: DataFrame) -> DataFrame:
     chunks = written(encode_chunks(documents), "chunks")
     spread = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "n")).alias("code", "w"))
               .select("chunk", "code", F.col("w.words").alias("word"), F.col("w.n").alias("n")))
-    counts = written(spread.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    counts = written(spread.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")).select(
+        "word", "total", F.spark_partition_id().alias("part"), (F.monotonically_increasing_id() % 2**33).alias("place")), "word-counts")
+    parts = {r["part"]: r["n"] for r in counts.groupBy("part").agg(F.count("*").alias("n")).collect()}
+    firsts = np.cumsum([0, *(parts.get(i, 0) for i in range(max(parts, default=0)))]).tolist()
+    counts = counts.select("word", "total", (F.get(F.lit(firsts), F.col("part")) + F.col("place")).cast("long").alias("number"))
     texts = chunks.select(F.explode("held_out").alias("held_out")).where("not held_out").count()
     n_words, n_different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     tokens, different = n_words + texts, n_different + (texts > 0)
 
-    frequent = [r["word"] for r in counts.orderBy(F.desc("total"), "word").limit(EXCHANGE_WORDS).collect()]
-    model = ClassModel(frequent, exchange_classes(chunks, frequent))
+    totals = spread.select("chunk", "code", "word").join(counts, "word").select(F.col("chunk").alias("of"), "code", "total", "number")
+
+    def number_words(left, right):
+        words = left.column("words")[0].values
+        numbers, known, code = -1 - word_endings(words), np.zeros(len(words), np.int64), right.column("code").to_numpy()
+        numbers[code], known[code] = right.column("number").to_numpy(), right.column("total").to_numpy()
+        return (left.select(["doc_ids", "held_out", "lengths", "codes"])
+                .append_column("numbers", pa.array([numbers.astype("<i4").tobytes()], pa.binary()))
+                .append_column("totals", pa.array([known.astype("<i8").tobytes()], pa.binary())))
+
+    chunks = written(chunks.drop("n").groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(
+        number_words, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers binary, totals binary"), "numbered-chunks")
+    classes = documents.sparkSession.sparkContext.broadcast(exchange_classes(chunks, n_different, n_words))
 
     def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pd.DataFrame({"class": model.classes_of(batch.column("word")), "n": batch.column("total").to_numpy(), "words": 1})
-            yield pa.RecordBatch.from_pandas(found.groupby("class", as_index=False).sum(), preserve_index=False)
+            found = pd.DataFrame({"ending": word_endings(batch.column("word")), "class": classes.value[batch.column("number").to_numpy()].astype(np.int64),
+                                  "n": batch.column("total").to_numpy(), "words": 1})
+            yield pa.RecordBatch.from_pandas(found.groupby(["ending", "class"], as_index=False).sum(), preserve_index=False)
+
+    sizes = (counts.mapInArrow(class_sizes, "ending long, class long, n long, words long").groupBy("ending", "class")
+             .agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas())
+    endings = np.zeros((ENDINGS * len(MARKS), EXCHANGE_CLASSES))
+    endings[sizes["ending"].to_numpy(np.int64), sizes["class"].to_numpy(np.int64)] = sizes["words"]
+    by_ending = np.where(endings.any(axis=1), endings.argmax(axis=1), endings.sum(axis=0).argmax())
+    sizes = sizes.groupby("class", as_index=False)[["n", "words"]].sum()
 
     def class_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**2, np.int64)
+        total, model = np.zeros(CLASSES**2, np.int64), ClassModel(classes.value, by_ending)
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk = ChunkText(batch, row)
-                steps, text = model.steps(chunk, model.classes_of(chunk.words))
+                steps, text = model.steps(chunk, model.classes_of(chunk.numbers))
                 total += np.bincount(steps[~chunk.held_out[text]], minlength=len(total))
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"pair": pair, "n": total[pair]})
 
-    sizes = counts.mapInArrow(class_sizes, "class long, n long, words long").groupBy("class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas()
-    pairs = (chunks.select("held_out", "lengths", "codes", "words").mapInArrow(class_pairs, "pair long, n long")
+    pairs = (chunks.select("held_out", "lengths", "codes", "numbers").mapInArrow(class_pairs, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros(CLASSES**2)
     table[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     table = table.reshape(CLASSES, CLASSES)
     share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
-    model.transitions = np.log10((table + CLASS_SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + CLASS_SMOOTHING)).ravel()
-    model.mass = np.full(CLASSES, WORD_SMOOTHING)
-    model.mass[sizes["class"].to_numpy(np.int64)] += (sizes["n"] + WORD_SMOOTHING * sizes["words"]).to_numpy(float)
+    transitions = np.log10((table + CLASS_SMOOTHING * share) / (table.sum(axis=1, keepdims=True) + CLASS_SMOOTHING)).ravel()
+    mass = np.full(CLASSES, WORD_SMOOTHING)
+    mass[sizes["class"].to_numpy(np.int64)] += (sizes["n"] + WORD_SMOOTHING * sizes["words"]).to_numpy(float)
 
-    totals = (spread.select("chunk", "code", "word").join(counts, "word", "left")
-              .select(F.col("chunk").alias("of"), "code", F.coalesce("total", F.lit(0)).alias("total")))
     base = tokens + WORD_SMOOTHING * (different + 1)
 
-    def score(left, right):
-        chunk = ChunkText(left)
-        known = np.zeros(len(chunk.words), np.int64)
-        known[right.column("code").to_numpy()] = right.column("total").to_numpy()
-        classes = model.classes_of(chunk.words)
-        steps, text = model.steps(chunk, classes)
-        amount = len(chunk.lengths)
-        by_text = lambda values: np.bincount(chunk.text, values[chunk.codes], amount)
-        plain = np.log10((known + WORD_SMOOTHING) / base)
-        emitted = np.log10((known + WORD_SMOOTHING) / model.mass[classes])
-        return pa.table({
-            "doc_id": left.column("doc_ids")[0].values, "held_out": chunk.held_out, "n_tokens": chunk.lengths + 1,
-            "n_known": by_text(known > 0).astype(np.int64) + int(texts > 0), "train_tokens": np.full(amount, tokens),
-            "base_score": by_text(plain) + np.log10((texts + WORD_SMOOTHING) / base),
-            "score": by_text(emitted) + np.bincount(text, model.transitions[steps], amount)})
-
-    return chunks.drop("n").groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ClassModel(classes.value, by_ending, transitions, mass)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk = ChunkText(batch, row)
+                known = np.frombuffer(batch.column("totals")[row].as_py(), "<i8")
+                own = model.classes_of(chunk.numbers)
+                steps, text = model.steps(chunk, own)
+                amount = len(chunk.lengths)
+                by_text = lambda values: np.bincount(chunk.text, values[chunk.codes], amount)
+                plain = np.log10((known + WORD_SMOOTHING) / base)
+                emitted = np.log10((known + WORD_SMOOTHING) / model.mass[own])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_ids")[row].values, "held_out": chunk.held_out, "n_tokens": chunk.lengths + 1,
+                    "n_known": by_text(known > 0).astype(np.int64) + int(texts > 0), "train_tokens": np.full(amount, tokens),
+                    "base_score": by_text(plain) + np.log10((texts + WORD_SMOOTHING) / base),
+                    "score": by_text(emitted) + np.bincount(text, model.transitions[steps], amount)})
+
+    return chunks.mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -197,6 +197,15 @@ def test_class_model_learns_word_order(spark):
     assert sum(x.score for x in found) / tokens > sum(x.base_score for x in found) / tokens + np.log10(2)
 
 
+def test_rare_words_have_learned_classes(spark):
+    """Three kinds of 3,000 made-up words follow each other in turn; all words end alike, so only their neighbours tell their kinds."""
+    r = random.Random(5)
+    texts = [(i, " ".join(f"{3 * r.randrange(3_000) + k % 3}a" for k in range(90)), i % 10 == 0) for i in range(2_500)]
+    found = class_ngrams.score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    gain = sum(x.score - x.base_score for x in found) / sum(x.n_tokens for x in found)
+    assert gain > np.log10(2.5)
+
+
 def test_neighbours(spark):
     r = np.random.default_rng(2)
     vectors = [(i, r.normal(size=16).tolist()) for i in range(300)] + [(1000 + i, [1.0] * 16) for i in range(40)]
