@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from creditmart.functions.text import reads_as_non_negative, reads_in_range, strip_one_trailing
+from creditmart.functions.text import reads_as_non_negative, reads_in_range, strip_one_trailing, to_double
 
 
 def any_missing(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
@@ -66,9 +66,17 @@ def enforce_schema(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFr
 
 
 def cast_all_except(df: DataFrame, dtype: DataType | str, keep: Sequence[str]) -> DataFrame:
-    """Cast every column not in ``keep`` to ``dtype`` (NULL where it does not convert)."""
+    """Cast every column not in ``keep`` to ``dtype`` (NULL where it does not convert).
+
+    Text becomes a double only if it is a plain decimal number, so ``35d`` is NULL.
+    """
+    def cast(name: str) -> Column:
+        if dtype in ("double", DoubleType()) and isinstance(df.schema[name].dataType, StringType):
+            return to_double(F.col(name))
+        return F.col(name).try_cast(dtype)
+
     keep_set = set(keep)
-    return df.select(*[F.col(c) if c in keep_set else F.col(c).try_cast(dtype).alias(c) for c in df.columns])
+    return df.select(*[F.col(c) if c in keep_set else cast(c).alias(c) for c in df.columns])
 
 
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (), rename=None) -> DataFrame:

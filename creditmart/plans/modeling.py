@@ -250,9 +250,11 @@ def search_settings(
 
 def verify_model(spark: SparkSession, bank: str, version: str) -> dict:
     """Reload a stored version and compare its OOT predictions and AUC with those stored at training time."""
+    checkpoint_dir(spark)
     model = mb.load_model(bank, version)
     stored = mb.load_oot_predictions(spark, bank, version)
-    both = tr.predict_probability(model, stored, "reloaded")
+    # Filters on a prediction that is still an expression of all its trees take the optimizer minutes to plan.
+    both = tr.predict_probability(model, stored, "reloaded").checkpoint()
     auc_stored = mb.load_card(spark, bank, version).select("auc_oot").collect()[0]["auc_oot"]
     auc_reloaded = mx.roc_auc(both, "label", "reloaded").collect()[0]["auc"]
     mismatches = both.where(~F.col("trained_probability").eqNullSafe(F.col("reloaded"))).count()

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from creditmart.functions.text import parse_years_months, strip_one_trailing
+from creditmart.operators.cleaning import cast_all_except
 from creditmart.operators.features import attributes_rejects, silver_attributes
 from creditmart.sources.schemas import ATTRIBUTES_SCHEMA
 
@@ -37,3 +38,11 @@ def test_age_bounds_and_occupation(spark):
     assert reasons["CUS_x"] == reasons["CUS_y"] == "occupation_placeholder"
     assert reasons["CUS_3"] == reasons["CUS_5"] == reasons["CUS_6"] == "age_out_of_range"
     assert len(kept) + len(reasons) == df.count()
+
+
+def test_text_with_a_type_suffix_is_no_number(spark):
+    values = ["35d", "35f", " 35 ", "1e3", "-.5", "0x10", "NaN", ""]
+    df = spark.createDataFrame([(v, "35d", 1.5) for v in values], "income string, name string, debt double")
+    rows = cast_all_except(df, "double", ["name"]).collect()
+    assert [r["income"] for r in rows] == [None, None, 35.0, 1000.0, -0.5, None, None, None]
+    assert {(r["name"], r["debt"]) for r in rows} == {("35d", 1.5)}
