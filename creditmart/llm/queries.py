@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import class_ngrams, language_id, mixing, near_duplicates, neighbours, pieces, quality, sharding, token_files
+from creditmart.llm import class_ngrams, language_id, merkle, mixing, near_duplicates, neighbours, pieces, quality, sharding, token_files, whitening
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -74,3 +75,28 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as SentencePiece ids, with the text that these decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
     return pieces.decode_parts(pieces.encode_documents(read_table(spark, source_dir, "documents"), model), model)
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof for every document, by source, and whether it still holds.
+
+    To show that the proofs notice changes, every fifth document (by the hash of its
+    id) is checked with its text in lower case.
+    """
+    def leaf(text: Column) -> Column:
+        return merkle.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    changed = leaf(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    leaves = read_table(spark, source_dir, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, changed).alias("changed"))
+    siblings = F.flatten("proof.siblings")
+    return (merkle.build_manifest(leaves, tree="source", order="doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    merkle.folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on their eight leading components, each with variance 1."""
+    return whitening.whiten(read_table(spark, source_dir, "embeddings"), components=8)
