@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import class_ngrams, language_id, merkle, mixing, near_duplicates, neighbours, pieces, quality, sharding, token_files, whitening
+from creditmart.llm import class_ngrams, language_id, merkle, mixing, near_duplicates, neighbours, passages, pieces, quality, sharding, token_files, whitening
 from creditmart.llm.tables import read_table
 
 SHARDS = 24
@@ -100,3 +100,9 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """All embeddings on their eight leading components, each with variance 1."""
     return whitening.whiten(read_table(spark, source_dir, "embeddings"), components=8)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of 35 words that stand elsewhere too, and what is left."""
+    return passages.remove_repeated_passages(read_table(spark, source_dir, "documents"), window_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
