@@ -72,3 +72,8 @@ def missed_bucket(missed: Column) -> Column:
 def micros_after_midnight_utc(ts: Column, day: Column) -> Column:
     """Microseconds from midnight UTC of ``day`` to ``ts``; independent of the session time zone."""
     return F.unix_micros(ts) - F.unix_date(day).cast("long") * F.lit(86_400_000_000)
+
+
+def utc_date(ts: Column) -> Column:
+    """The calendar day of ``ts`` in UTC; independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

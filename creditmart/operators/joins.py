@@ -24,7 +24,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,20 @@ def join_splitting_hot_keys(
     )
     replicated = flagged_right.withColumn("_salt", F.explode(copies)).drop("_hot")
     return spread.join(replicated, [*keys, "_salt"], how).select(*out_cols)
+
+
+def latest_known(moments: DataFrame, rows: DataFrame, key: str, moment: str, available: Column, latest: Sequence[str]) -> DataFrame:
+    """For each (``key``, ``moment``), the latest of the ``rows`` of its key that were available before it.
+
+    ``available`` is the date from whose next day on a row counts. Among those that
+    count, the greatest by the ``latest`` columns wins. Returns one row per distinct
+    pair of ``moments``, with the row found as the struct ``known``, null where there
+    is none. Moments and rows are put in one order and read once, so no pair of them
+    is ever formed; a key's rows lie together in one task.
+    """
+    asked = moments.where(F.col(key).isNotNull() & F.col(moment).isNotNull()).select(key, moment).distinct()
+    row = F.struct(*latest, *[c for c in rows.columns if c not in latest])
+    timeline = asked.select(key, F.col(moment).alias("_at"), F.lit(False).alias("_is_row"), F.lit(None).alias("_row")).unionByName(
+        rows.where(F.col(key).isNotNull()).select(key, available.alias("_at"), F.lit(True).alias("_is_row"), row.alias("_row")))
+    so_far = Window.partitionBy(key).orderBy("_at", "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.withColumn("known", F.max("_row").over(so_far)).where(~F.col("_is_row")).select(key, F.col("_at").alias(moment), "known")

@@ -95,6 +95,11 @@ def gold_labels(silver: DataFrame, dpd: int = 30, mob: int = 6) -> DataFrame:
     loan that was late earlier but is current at ``mob`` is good. The label
     looks at the loan's own snapshot at that age, not at its history.
     """
+    return label_rows(silver, dpd, mob)
+
+
+def label_rows(silver: DataFrame, dpd: int, mob: int, *more: str) -> DataFrame:
+    """The labels of ``gold_labels``, with the ``more`` named columns of their silver rows."""
     return (
         at_loan_age(silver, mob)
         .withColumns(
@@ -103,7 +108,7 @@ def gold_labels(silver: DataFrame, dpd: int = 30, mob: int = 6) -> DataFrame:
                 "label_def": F.lit(d.label_definition(dpd, mob)),
             }
         )
-        .select(*LABEL_COLUMNS)
+        .select(*LABEL_COLUMNS, *more)
     )
 
 

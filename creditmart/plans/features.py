@@ -19,11 +19,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from creditmart.operators import features as fx
 from creditmart.operators.loans import in_date_range
-from creditmart.operators.versions import merge_latest, validity_history
+from creditmart.plans.current_state import merge_into_history, upsert_latest
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import CLICKSTREAM_SCHEMA, RAW_SCHEMAS
 from creditmart.sources.tables import read_attributes, read_clickstream, read_financials, read_source
-from creditmart.sources.workspace import checkpoint_dir, store_root
+from creditmart.sources.workspace import store_root
 
 log = logging.getLogger(__name__)
 
@@ -207,44 +207,16 @@ def attributes_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(stores.quarantine("attributes"))
 
 
-def merge_into_history(spark: SparkSession, incoming: DataFrame, history_path: str) -> DataFrame:
-    """Merge new profile rows into a validity history keyed by (Customer_ID, valid_from).
-
-    The result equals a history built from all rows at once. It is written as a
-    new version of the table.
-    """
-    checkpoint_dir(spark)
-    new_versions = incoming.select("Customer_ID", F.col("snapshot_date"))
-    newest, following = st.versions(spark, history_path)
-    if newest is None:
-        combined = new_versions
-    else:
-        combined = spark.read.parquet(newest).select("Customer_ID", F.col("valid_from").alias("snapshot_date")).unionByName(new_versions)
-    write_table(validity_history(combined, "Customer_ID", "snapshot_date"), following, "customer_profile_history")
-    return spark.read.parquet(following)
-
-
 def customer_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity history of customer financial profiles: one version per profile date."""
     stores = FeatureStores.for_source(spark, source_dir)
     return merge_into_history(spark, read_financials(spark, source_dir), stores.current("profile_history"))
 
 
-def upsert_latest_clickstream(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
-    """Merge clickstream rows into the current-state table keyed by (Customer_ID, snapshot_date)."""
-    checkpoint_dir(spark)
-    incoming = incoming.select(*CLICKSTREAM_SCHEMA.names)
-    newest, following = st.versions(spark, path)
-    reader = spark.read.schema(CLICKSTREAM_SCHEMA)
-    current = reader.parquet(newest) if newest else spark.createDataFrame([], CLICKSTREAM_SCHEMA)
-    write_table(merge_latest(current, incoming, ["Customer_ID", "snapshot_date"], "loaded_at"), following, "clickstream_latest")
-    return reader.parquet(following)
-
-
 def clickstream_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-state clickstream: the latest loaded version of each customer and month."""
     stores = FeatureStores.for_source(spark, source_dir)
-    return upsert_latest_clickstream(spark, read_clickstream(spark, source_dir), stores.current("clickstream"))
+    return upsert_latest(spark, read_clickstream(spark, source_dir), stores.current("clickstream"), CLICKSTREAM_SCHEMA, "Customer_ID")
 
 
 __all__ = [

@@ -27,16 +27,20 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from creditmart.functions import delinquency as d
 from creditmart.operators import loans
 from creditmart.operators.profiling import preview
-from creditmart.operators.versions import merge_latest
+from creditmart.plans.current_state import upsert_latest
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import LABEL_COLUMNS, LEDGER_SCHEMA, SILVER_LOAN_TYPES
 from creditmart.sources.tables import read_ledger
-from creditmart.sources.workspace import checkpoint_dir, store_root
+from creditmart.sources.workspace import store_root
 
 log = logging.getLogger(__name__)
 
 BACKFILL_START = "2023-01-01"
 BACKFILL_END = "2024-12-01"
+#: Ledger rows that are equal in these are copies.
+LEDGER_KEY = ["loan_id", "snapshot_date", "loaded_at"]
+#: To be raised when a rule of the layers changes: every month is then built anew.
+RULES_VERSION = 1
 
 SILVER_SCHEMA = StructType(
     [StructField(c, t) for c, t in SILVER_LOAN_TYPES.items()]
@@ -89,8 +93,11 @@ class LabelStores:
 
 @dataclass
 class BackfillResult:
+    """The labels, rows per layer and partition, and the ledger rows behind each month (see ``month_sources``)."""
+
     labels: DataFrame
     counts: dict[str, dict[str, int]]
+    sources: dict[dt.date, str]
 
 
 def _chunks(items: list, size: int) -> list[list]:
@@ -106,6 +113,12 @@ def _gold_key(m: dt.date, label_def: str) -> str:
     return st.partition_label([("snapshot_date", m), ("label_def", label_def)])
 
 
+def month_sources(ledger: DataFrame, months: list[dt.date]) -> dict[dt.date, str]:
+    """For each month, a text that changes when its ledger rows or the rules of the layers do."""
+    found = st.row_signatures(loans.in_dates(ledger, months), "snapshot_date", LEDGER_KEY)
+    return {m: f"{RULES_VERSION}-{found.get(m, 'none')}" for m in months}
+
+
 # ---------------------------------------------------------------------------
 # Layer steps
 
@@ -113,7 +126,7 @@ def _gold_key(m: dt.date, label_def: str) -> str:
 def land_ledger_months(ledger: DataFrame, bronze_store: str, months: list[dt.date]) -> dict[str, int]:
     """Bronze: copy the ledger rows dated exactly at ``months``, unchanged, replacing those months."""
     rows = loans.in_dates(ledger.select(*LEDGER_SCHEMA.names), months)
-    return st.replace_partitions(rows, bronze_store, ["snapshot_date"], [(m,) for m in months])
+    return st.replace_partitions(rows, bronze_store, ["snapshot_date"], [(m,) for m in months], rebalance=True)
 
 
 def read_bronze(spark: SparkSession, bronze_store: str) -> DataFrame:
@@ -173,12 +186,14 @@ def backfill_label_stores(
 ) -> BackfillResult:
     """Build bronze, silver and gold for every month start of ``[start, end]``.
 
-    Finished months are recorded per layer (and per label definition for gold);
-    a rerun or a run resumed after a stop skips them, and a stop between the
-    write of a group and its record only repeats that group, whose overwrite
-    gives the same partitions. ``force`` rebuilds every month.
+    Finished months are recorded per layer (and per label definition for gold)
+    with the ledger rows they were built from. A rerun, or a run resumed after a
+    stop, skips months whose rows are still the same; a stop between the write of
+    a group and its record only repeats that group, whose overwrite gives the
+    same partitions. ``force`` rebuilds every month.
     """
     months = st.month_list(start, end)
+    sources = month_sources(ledger, months)
     label_def = d.label_definition(dpd, mob)
     counts: dict[str, dict[str, int]] = {"bronze": {}, "silver": {}, "gold": {}}
     layers = [
@@ -187,16 +202,17 @@ def backfill_label_stores(
         ("gold", lambda m: _gold_key(m, label_def), lambda group: build_gold_months(spark, stores, group, dpd, mob)),
     ]
     for layer, key, build in layers:
-        done = {} if force else st.finished_partitions(spark, stores.root, layer)
+        by_key = {key(m): sources[m] for m in months}
+        done = {} if force else st.finished_partitions(spark, stores.root, layer, by_key)
         pending = [m for m in months if key(m) not in done]
         counts[layer].update({key(m): done[key(m)] for m in months if key(m) in done})
         for group in _chunks(pending, months_per_job):
             written = build(group)
-            st.mark_finished(spark, stores.root, layer, written)
+            st.mark_finished(spark, stores.root, layer, written, by_key)
             counts[layer].update(written)
             log.info("%s: %s", layer, written)
     labels = loans.in_dates(read_labels(spark, stores.gold), months).where(F.col("label_def") == label_def)
-    return BackfillResult(labels=labels, counts=counts)
+    return BackfillResult(labels, counts, sources)
 
 
 def refresh_label_months(
@@ -230,12 +246,13 @@ def refresh_label_months(
     affected = sorted(r["snapshot_date"] for r in affected_rows)
     label_def = d.label_definition(dpd, mob)
     if affected:
-        for layer, written in (
-            ("bronze", land_ledger_months(ledger, stores.bronze, affected)),
-            ("silver", build_silver_months(spark, stores, affected)),
-            ("gold", build_gold_months(spark, stores, affected, dpd, mob)),
+        sources = month_sources(ledger, affected)
+        for layer, key, written in (
+            ("bronze", _month_key, land_ledger_months(ledger, stores.bronze, affected)),
+            ("silver", _month_key, build_silver_months(spark, stores, affected)),
+            ("gold", lambda m: _gold_key(m, label_def), build_gold_months(spark, stores, affected, dpd, mob)),
         ):
-            st.mark_finished(spark, stores.root, layer, written)
+            st.mark_finished(spark, stores.root, layer, written, {key(m): sources[m] for m in affected})
     labels = loans.in_dates(read_labels(spark, stores.gold), affected).where(F.col("label_def") == label_def)
     return affected, labels
 
@@ -249,26 +266,6 @@ def _utc_datetime(value) -> dt.datetime:
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
 
 
-def upsert_current_ledger(spark: SparkSession, incoming: DataFrame, current_store: str) -> DataFrame:
-    """Merge ledger rows into the current-state ledger keyed by (loan_id, snapshot_date).
-
-    Only the snapshot dates present in ``incoming`` are rewritten. The merged
-    rows are checkpointed before the write, so the write never reads the
-    partitions it replaces.
-    """
-    checkpoint_dir(spark)
-    incoming = incoming.select(*LEDGER_SCHEMA.names)
-    dates = [r["snapshot_date"] for r in incoming.select("snapshot_date").distinct().collect()]  # calendar-bounded
-    if st.path_exists(spark, current_store):
-        current = loans.in_dates(st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names), dates)
-        merged = merge_latest(current, incoming, ["loan_id", "snapshot_date"], "loaded_at").checkpoint()
-    else:
-        # First load: nothing is read from the target, so no lineage cut is needed before writing it.
-        merged = merge_latest(None, incoming, ["loan_id", "snapshot_date"], "loaded_at")
-    st.replace_partitions(merged, current_store, ["snapshot_date"], [(x,) for x in dates], rebalance=True)
-    return st.read_store(spark, current_store, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.names)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 
@@ -374,7 +371,7 @@ def snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-state ledger: the latest loaded version of each loan and snapshot date, upserted into a table."""
     stores = LabelStores.for_source(spark, source_dir)
-    return upsert_current_ledger(spark, read_ledger(spark, source_dir), stores.current)
+    return upsert_latest(spark, read_ledger(spark, source_dir), stores.current, LEDGER_SCHEMA, "loan_id")
 
 
 def first_default_per_loan(spark: SparkSession, source_dir: str, dpd: int = 30) -> DataFrame:

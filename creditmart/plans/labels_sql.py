@@ -116,3 +116,23 @@ UNION ALL
 SELECT 'gold', m.snapshot_date, '30dpd_6mob', CAST(COUNT(s.loan_id) AS BIGINT)
 FROM m LEFT JOIN s ON s.snapshot_date = m.snapshot_date AND s.mob = 6 GROUP BY m.snapshot_date
 """
+
+# The load that a ledger row came with stands in for its loading time.
+REPLAY_MONTHLY_LOADS_SQL = f"""
+WITH s AS (SELECT *, CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month
+           FROM ({SILVER_LOANS_TEMPLATE.format(where=MONTH_STARTS_2023_2024)}) x),
+n AS (SELECT load_month, snapshot_date, COUNT(*) AS loaded_rows, COUNT(*) FILTER (mob = 6) AS added,
+             COUNT(*) FILTER (mob = 6 AND dpd >= 30) AS bad
+      FROM s GROUP BY ALL)
+SELECT load_month, snapshot_date, loaded_rows,
+       CAST(SUM(added) OVER w - added AS BIGINT) AS label_rows_before, CAST(SUM(added) OVER w AS BIGINT) AS label_rows_after,
+       CAST(SUM(bad) OVER w AS BIGINT) AS defaults_after
+FROM n WINDOW w AS (PARTITION BY snapshot_date ORDER BY load_month)
+"""
+
+LABEL_BACKFILL_AUDIT_SQL = f"""
+WITH m AS ({MONTH_SPINE_SQL}),
+g AS (SELECT snapshot_date, COUNT(*) AS n FROM loan_ledger WHERE installment_num = 6 GROUP BY snapshot_date)
+SELECT m.snapshot_date, ledger_rows, ledger_rows, ledger_rows, COALESCE(n, 0), COALESCE(n, 0), FALSE
+FROM m LEFT JOIN g USING (snapshot_date)
+"""

@@ -10,9 +10,11 @@ model parameters reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,9 @@ from creditmart.models.boosting import BoostedModel
 from creditmart.models.scaler import apply_scaler as scale_rows, fit_scaler as fit_stats, scaler_stats_frame
 from creditmart.models.splits import TimeWindows, out_of_time_split as window_rows, stratified_folds as fold_rows, stratified_split as split_rows
 from creditmart.operators.joins import join_splitting_hot_keys
+from creditmart.operators.loans import in_date_range, in_dates
 from creditmart.operators.profiling import population_stability
-from creditmart.plans.labels import LabelStores, backfill_label_stores
+from creditmart.plans.labels import BackfillResult, LabelStores, backfill_label_stores
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from creditmart.sources.tables import read_clickstream, read_ledger
@@ -43,10 +46,12 @@ from creditmart.sources.workspace import checkpoint_dir, store_root
 
 log = logging.getLogger(__name__)
 
-TRAIN_DATE = "2024-09-01"
-MODEL_VERSION_PREFIX = "credit_model_"
+TRAIN_DATE, NEXT_TRAIN_DATE = "2024-09-01", "2024-11-01"
+MODEL_VERSION_PREFIX, MODEL_SUFFIX = "credit_model_", ".pkl"
 SCORE_START = "2023-01-01"
 SCORE_END = "2024-12-01"
+#: Clickstream rows that are equal in these are copies.
+CLICKSTREAM_KEY = ["Customer_ID", "snapshot_date", "loaded_at"]
 
 CARD_SCHEMA = StructType(
     [
@@ -90,6 +95,10 @@ def bank_path(spark: SparkSession, source_dir: str) -> str:
     return os.path.join(store_root(spark, source_dir), "model_bank")
 
 
+def modelling_root(spark: SparkSession, source_dir: str) -> str:
+    return os.path.join(store_root(spark, source_dir), "modelling")
+
+
 def predictions_store(spark: SparkSession, source_dir: str) -> str:
     return os.path.join(store_root(spark, source_dir), "gold", "predictions")
 
@@ -109,22 +118,35 @@ def build_training_set(labels: DataFrame, clickstream: DataFrame, windows: TimeW
     return joined.select("loan_id", "Customer_ID", "snapshot_date", "label", "window", *FEATURE_COLUMNS)
 
 
+def label_store(spark: SparkSession, source_dir: str) -> BackfillResult:
+    """The 30dpd/6mob label store of 2023-01 .. 2024-12, brought up to date first."""
+    return backfill_label_stores(spark, read_ledger(spark, source_dir), LabelStores.for_source(spark, source_dir))
+
+
 def label_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 30dpd/6mob label store rows of 2023-01 .. 2024-12, built (or resumed) in the workspace."""
-    stores = LabelStores.for_source(spark, source_dir)
-    return backfill_label_stores(spark, read_ledger(spark, source_dir), stores).labels
+    return label_store(spark, source_dir).labels
+
+
+def window_source(labels: BackfillResult, clickstream: DataFrame, windows: TimeWindows, whole: bool = False) -> str:
+    """A text that changes when label rows or clickstream rows of the windows do (or ``whole``: any clickstream row)."""
+    rows = clickstream if whole else in_date_range(clickstream, windows.dev_start, windows.oot_end)
+    clicks = st.row_signatures(rows, "snapshot_date", CLICKSTREAM_KEY)
+    months = {m: s for m, s in labels.sources.items() if windows.dev_start <= m <= windows.oot_end}
+    return hashlib.sha1(repr((windows, sorted(months.items()), sorted(clicks.items()))).encode()).hexdigest()[:16]
 
 
 def modelling_table(spark: SparkSession, source_dir: str, train_date=TRAIN_DATE) -> DataFrame:
-    """The persisted modelling table of a training date (written once, then reused)."""
-    path = os.path.join(store_root(spark, source_dir), "modelling", f"training_set_{model_version(train_date)}")
-    existing = st.read_table(spark, path)
-    if existing is not None:
-        return existing
-    windows = TimeWindows.for_train_date(train_date)
-    table = build_training_set(label_rows(spark, source_dir), read_clickstream(spark, source_dir), windows)
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The persisted modelling table of a training date, built anew when its labels or features have changed."""
+    return _modelling_table(spark, source_dir, train_date)[0]
+
+
+def _modelling_table(spark: SparkSession, source_dir: str, train_date) -> tuple[DataFrame, str]:
+    windows, clicks = TimeWindows.for_train_date(train_date), read_clickstream(spark, source_dir)
+    labels = label_store(spark, source_dir)
+    source = window_source(labels, clicks, windows)
+    table = st.kept_table(spark, modelling_root(spark, source_dir), f"training_set_{model_version(train_date)}", source,
+                          lambda: build_training_set(labels.labels, clicks, windows))
+    return table, source
 
 
 def split_table(spark: SparkSession, source_dir: str, train_date=TRAIN_DATE) -> DataFrame:
@@ -226,23 +248,22 @@ def search_settings(
 ) -> tuple[dict, float, list[float]]:
     """The seeded random search of a training date: best settings, its score and every candidate's score.
 
-    The search runs on the train rows with their folds and its scores are
-    written to the workspace; later calls with the same inputs and code read
-    them back instead of fitting 300 models again.
+    The search runs on the train rows with their folds and its scores are kept;
+    later calls for the same modelling table read them back instead of fitting 300
+    models again.
     """
     checkpoint_dir(spark)
-    path = os.path.join(store_root(spark, source_dir), "modelling", f"search_{model_version(train_date)}_{n_iter}")
-    stored = st.read_table(spark, path)
-    rows = [] if stored is None else sorted(stored.collect(), key=lambda r: r["candidate"])
-    if not rows:
+
+    def search() -> DataFrame:
         train = split_table(spark, source_dir, train_date).where(F.col("split") == "train")
         stats = fit_stats(train, FEATURE_COLUMNS)
-        folds = fold_rows(train).checkpoint()
-        _, _, scores, _ = tr.random_search(folds, stats, n_iter=n_iter, refit=False)
-        candidates = tr.draw_candidates(n_iter)
-        records = [(i, json.dumps(c), float(sc)) for i, (c, sc) in enumerate(zip(candidates, scores))]
-        spark.createDataFrame(records, SEARCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["candidate"])
+        _, _, scores, _ = tr.random_search(fold_rows(train).checkpoint(), stats, n_iter=n_iter, refit=False)
+        records = [(i, json.dumps(c), float(sc)) for i, (c, sc) in enumerate(zip(tr.draw_candidates(n_iter), scores))]
+        return spark.createDataFrame(records, SEARCH_SCHEMA).coalesce(1)
+
+    _, source = _modelling_table(spark, source_dir, train_date)
+    stored = st.kept_table(spark, modelling_root(spark, source_dir), f"search_{model_version(train_date)}_{n_iter}", source, search)
+    rows = sorted(stored.collect(), key=lambda r: r["candidate"])
     scores = [r["cv_score"] for r in rows]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     return json.loads(rows[best]["settings"]), scores[best], scores
@@ -285,7 +306,7 @@ def score_rows(model: BoostedModel, clicks: DataFrame, version: str) -> DataFram
     return scored.select(
         "Customer_ID",
         "snapshot_date",
-        F.lit(f"{version}.pkl").alias("model_name"),
+        F.lit(version + MODEL_SUFFIX).alias("model_name"),
         F.col("model_predictions").cast("double"),
     )
 
@@ -303,24 +324,39 @@ def read_scores(spark: SparkSession, store: str, version: str) -> DataFrame:
 
 def score_months(
     spark: SparkSession, clicks: DataFrame, bank: str, version: str, store: str, months: list[dt.date],
-    months_per_job: int = 12, resume: bool = True,
+    months_per_job: int = 12,
 ) -> DataFrame:
-    """Score the clickstream rows of ``months`` with one model load; resumable by month."""
+    """Score the clickstream rows of ``months`` with one model load.
+
+    Each month remembers the model and the rows it was scored from, so a rerun only
+    scores months where either has changed. A version that isn't in the bank is an
+    error.
+    """
+    if not mb.has_version(spark, bank, version):
+        raise ValueError(f"no stored model is named {version}")
     model = mb.load_model(bank, version)
     layer = f"scores_{version}"
-    done = st.finished_partitions(spark, store, layer) if resume else {}
+
     def key(m: dt.date) -> str:
         return st.partition_label([("model_version", version), ("snapshot_date", m)])
 
+    month_rows = in_dates(clicks, months)
+    rows = st.row_signatures(month_rows, "snapshot_date", CLICKSTREAM_KEY)
+    sources = {key(m): f"{model.fingerprint()}-{rows.get(m, 'none')}" for m in months}
+    done = st.finished_partitions(spark, store, layer, sources)
     pending = [m for m in months if key(m) not in done]
     for i in range(0, len(pending), months_per_job):
         group = pending[i : i + months_per_job]
-        month_rows = clicks.where(F.col("snapshot_date").isin(group))
-        written = write_scores(score_rows(model, month_rows, version), store, version, group)
-        st.mark_finished(spark, store, layer, written)
+        written = write_scores(score_rows(model, in_dates(clicks, group), version), store, version, group)
+        st.mark_finished(spark, store, layer, written, sources)
     return read_scores(spark, store, version).where(F.col("snapshot_date").isin(months))
 
 
+def version_of(model_name: str) -> str:
+    """The stored version behind a model name, which may end in the file suffix ``.pkl``."""
+    return model_name.removesuffix(MODEL_SUFFIX)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 
@@ -450,9 +486,28 @@ def score_snapshot(spark: SparkSession, source_dir: str, snapshot_date="2024-12-
     """Score every clickstream row of one month with the stored model and replace its prediction partition."""
     bank, version = ensure_model(spark, source_dir)
     month = [st.to_date(snapshot_date)]
-    return score_months(
-        spark, read_clickstream(spark, source_dir), bank, version, predictions_store(spark, source_dir), month, resume=False
-    )
+    return score_months(spark, read_clickstream(spark, source_dir), bank, version, predictions_store(spark, source_dir), month)
+
+
+def score_with_model_version(
+    spark: SparkSession, source_dir: str, snapshot_date="2024-12-01", train_dates=(TRAIN_DATE, NEXT_TRAIN_DATE)
+) -> DataFrame:
+    """Predictions of one month by each of several stored model versions, side by side.
+
+    The versions of ``train_dates`` are trained first where the bank has none.
+    Scoring with one replaces only its own predictions of the month.
+    """
+    for train_date in train_dates:
+        ensure_model(spark, source_dir, train_date)
+    names = [model_version(train_date) + MODEL_SUFFIX for train_date in train_dates]
+    scored = [score_with_named_model(spark, source_dir, name, snapshot_date) for name in names]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def score_with_named_model(spark: SparkSession, source_dir: str, model_name: str, snapshot_date) -> DataFrame:
+    """One month scored by the stored model of this name; an unknown name is an error."""
+    return score_months(spark, read_clickstream(spark, source_dir), bank_path(spark, source_dir), version_of(model_name),
+                        predictions_store(spark, source_dir), [st.to_date(snapshot_date)])
 
 
 def backfill_scores(spark: SparkSession, source_dir: str, start=SCORE_START, end=SCORE_END) -> DataFrame:

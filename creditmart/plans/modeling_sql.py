@@ -1,6 +1,6 @@
 """DuckDB statements that state what the modelling jobs return (used by the test-suite)."""
 
-from creditmart.plans.labels_sql import BACKFILL_LABELS_SQL
+from creditmart.plans.labels_sql import BACKFILL_LABELS_SQL, MONTH_STARTS_2023_2024, SILVER_LOANS_TEMPLATE
 
 _FEATURES = [f"fe_{i}" for i in range(1, 21)]
 
@@ -73,3 +73,18 @@ SELECT 'test', CAST(SUM(nk - train_k) AS BIGINT), round_even(SUM((nk - train_k)
 UNION ALL
 SELECT 'oot', CAST(COUNT(*) AS BIGINT), round_even(AVG(label), 2) FROM t WHERE "window" = 'oot'
 """
+
+APPLICATION_TRAINING_SET_SQL = f"""
+WITH l AS (SELECT loan_id, Customer_ID, snapshot_date, CAST(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS INTEGER) AS label,
+                  CASE WHEN snapshot_date <= DATE '2024-06-30' THEN 'dev' ELSE 'oot' END AS "window", loan_start_date
+           FROM ({SILVER_LOANS_TEMPLATE.format(where=MONTH_STARTS_2023_2024)}) s
+           WHERE mob = 6 AND snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-08-31'),
+k AS (SELECT DISTINCT Customer_ID, loan_start_date FROM l),
+b AS (SELECT k.Customer_ID, k.loan_start_date, c.snapshot_date AS feature_date, {", ".join(_FEATURES)}
+      FROM k JOIN clickstream c ON c.Customer_ID = k.Customer_ID AND c.snapshot_date < k.loan_start_date
+                               AND c.loaded_at < CAST(k.loan_start_date AS TIMESTAMP) AT TIME ZONE 'UTC'
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY k.Customer_ID, k.loan_start_date
+                                 ORDER BY c.snapshot_date DESC, c.loaded_at DESC) = 1)
+SELECT l.*, b.feature_date, {", ".join("b." + f for f in _FEATURES)}
+FROM l LEFT JOIN b ON b.Customer_ID = l.Customer_ID AND b.loan_start_date = l.loan_start_date
+"""

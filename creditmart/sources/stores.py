@@ -14,12 +14,13 @@ opens other partitions.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import os
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,66 +122,48 @@ def replace_partitions(
 ) -> dict[str, int]:
     """Overwrite exactly the ``targets`` partitions of ``store`` with the rows of ``df``.
 
-    ``targets`` are tuples of partition values in ``partition_cols`` order. Rows
-    of ``df`` outside the targets are not written. One dynamic-overwrite write
-    replaces every target that received rows; a target that kept its old
-    files (no new rows) is emptied. Returns the rows now in each target, keyed
-    by its ``name=value/...`` label, from one read of the rewritten partitions
-    (Parquet footers only).
-
-    ``rebalance`` is for input that was just shuffled on other keys (every task
-    then holds rows of every month): it lets adaptive execution regroup rows
-    by partition into files of a sensible size, splitting large months. Input
-    straight from a scan is written as it is.
+    ``targets`` are tuples of partition values in ``partition_cols`` order, a
+    bounded list such as the months of a job. Rows of ``df`` outside the targets are
+    not written. One dynamic-overwrite write replaces every target that received
+    rows; one that received none is emptied. Returns the rows now in each target,
+    keyed by its ``name=value/...`` label, counted while they were written.
+
+    ``rebalance`` is for input whose tasks each hold rows of many partitions: it
+    lets adaptive execution regroup rows by partition into files of a sensible
+    size, splitting large months.
     """
     spark = df.sparkSession
     target_list = [tuple(t) for t in targets]
     if not target_list:
         return {}
     cols = list(partition_cols)
-    specs = [list(zip(cols, t)) for t in target_list]
-    paths = [partition_path(store, spec) for spec in specs]
-    before = [_file_names(spark, p) for p in paths]
     if len(cols) == 1:
         selected = df.where(F.col(cols[0]).isin([t[0] for t in target_list]))
     else:
         selected = df.where(_any([_spec_condition(cols, t) for t in target_list]))
     if rebalance:
         selected = selected.hint("rebalance", *cols)
+    seen = Observation()
+    counters = [F.count_if(_spec_condition(cols, t)).alias(f"target {i}") for i, t in enumerate(target_list)]
     (
-        selected.write.mode("overwrite")
+        selected.observe(seen, *counters)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(store)
     )
-    rewritten = []
-    for spec, path, old in zip(specs, paths, before):
-        new = _file_names(spark, path)
-        if new is not None and new != old:
-            rewritten.append(spec)
-        elif old:
-            # The partition kept its older files because no row of this write belongs to it.
-            df.limit(0).drop(*cols).write.mode("overwrite").parquet(path)
-    counts = {partition_label(spec): 0 for spec in specs}
-    if rewritten:
-        written = spark.read.parquet(store).where(_any([_spec_condition(cols, [v for _, v in spec]) for spec in rewritten]))
-        for row in written.groupBy(*cols).count().collect():  # one row per rewritten partition
-            counts[partition_label([(c, row[c]) for c in cols])] = int(row["count"])
-    for label, n in counts.items():
-        log.info("store %s partition %s: %d rows", store, label, n)
+    counts, found = {}, seen.get
+    for i, target in enumerate(target_list):
+        spec = list(zip(cols, target))
+        rows = int(found.get(f"target {i}") or 0)
+        if not rows and path_exists(spark, partition_path(store, spec)):
+            # A dynamic overwrite leaves partitions alone that it has no rows for.
+            df.limit(0).drop(*cols).write.mode("overwrite").parquet(partition_path(store, spec))
+        counts[partition_label(spec)] = rows
+        log.info("store %s partition %s: %d rows", store, partition_label(spec), rows)
     return counts
 
 
-def _file_names(spark: SparkSession, path: str) -> frozenset | None:
-    """Names of the data files in a folder, or None when the folder does not exist."""
-    fs, folder = _hadoop(spark, path)
-    if not fs.exists(folder):
-        return None
-    return frozenset(
-        st.getPath().getName() for st in fs.listStatus(folder) if not st.getPath().getName().startswith(("_", "."))
-    )
-
-
 def _spec_condition(cols: Sequence[str], values: Sequence[object]):
     cond = F.lit(True)
     for name, value in zip(cols, values):
@@ -195,10 +178,6 @@ def _any(conditions):
     return out
 
 
-def append_partitions(df: DataFrame, store: str, partition_cols: Sequence[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(store)
-
-
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV export; quotes inside fields are doubled, NULL is an empty field."""
     (
@@ -235,27 +214,13 @@ def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(store)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A completely written table, or None when there is none yet."""
-    return spark.read.parquet(path) if path_exists(spark, os.path.join(path, "_SUCCESS")) else None
-
-
-def versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
-    """The newest completely written version of a state table, or None, and the folder for the next one.
-
-    A merge reads the first and writes the second, so a merge that stops midway
-    leaves the table as it was.
-    """
-    names = [f.getPath().getName() for f in _list(spark, path)] if path_exists(spark, path) else []
-    found = sorted(n for n in names if n.startswith("version="))
-    done = [n for n in found if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
-    following = int(found[-1].removeprefix("version=")) + 1 if found else 1
-    return os.path.join(path, done[-1]) if done else None, os.path.join(path, f"version={following:09d}")
-
-
-def _list(spark: SparkSession, path: str) -> list:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return list(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path))
+def kept_table(spark: SparkSession, root: str, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` below ``root``, built again only if the one there was built from another source."""
+    path = os.path.join(root, name)
+    if name not in finished_partitions(spark, root, "tables", {name: source}):
+        build().write.mode("overwrite").parquet(path)
+        mark_finished(spark, root, "tables", {name: 0}, {name: source})
+    return spark.read.parquet(path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -274,9 +239,22 @@ def snapshot_scan(spark: SparkSession, store: str, schema: StructType, snapshot_
 # Progress markers for resumable jobs
 #
 # A finished partition of a layer is recorded as an empty marker file below
-# ``<store>/_progress/<layer>/`` whose name carries the partition label (hex
-# encoded) and the row count written. Markers are created and listed through
-# the cluster's Hadoop file system, so recording progress costs no Spark job.
+# ``<store>/_progress/<layer>/``. Its name carries the partition label (hex
+# encoded), the row count written, and the source the partition was built from: a
+# short text that changes when the rows behind it do (see ``row_signatures``).
+# Markers are created and listed through the cluster's Hadoop file system, so
+# recording progress costs no Spark job.
+
+
+def row_signatures(df: DataFrame, by: str, keys: Sequence[str]) -> dict[object, str]:
+    """For each value of ``by`` (a bounded number, such as months), a text that changes when its rows do.
+
+    ``keys`` must tell apart any two rows that differ. The text depends neither on
+    the order of the rows nor on the files they lie in.
+    """
+    row = F.xxhash64(*keys)
+    found = df.groupBy(by).agg(F.count("*").alias("n"), F.bit_xor(row).alias("mix"), F.sum(F.pmod(row, F.lit(2**20))).alias("total"))
+    return {r[by]: hashlib.sha1(f"{r['n']} {r['mix']} {r['total']}".encode()).hexdigest()[:16] for r in found.collect()}
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -289,23 +267,29 @@ def _marker_folder(store: str, layer: str) -> str:
     return f"{store.rstrip('/')}/{PROGRESS_DIR}/{layer}"
 
 
-def finished_partitions(spark: SparkSession, store: str, layer: str) -> dict[str, int]:
-    """Partitions of ``layer`` already finished in ``store``, with the rows last written (one marker per write)."""
+def finished_partitions(
+    spark: SparkSession, store: str, layer: str, sources: dict[str, str] | None = None
+) -> dict[str, int]:
+    """Partitions of ``layer`` already finished in ``store``, with the rows last written.
+
+    With ``sources``, only those that were built from the source given for them.
+    """
     fs, folder = _hadoop(spark, _marker_folder(store, layer))
     if not fs.exists(folder):
         return {}
-    latest: dict[str, tuple[int, int]] = {}
+    latest: dict[str, tuple[int, int, str]] = {}
     for status in fs.listStatus(folder):
         fields = status.getPath().getName().split(".")
-        if len(fields) == 3 and fields[1].isdigit() and fields[2].isdigit():
+        if len(fields) == 4 and fields[1].isdigit() and fields[3].isdigit():
             label = bytes.fromhex(fields[0]).decode()
-            written_at, rows = int(fields[2]), int(fields[1])
-            if label not in latest or written_at >= latest[label][0]:
-                latest[label] = (written_at, rows)
-    return {label: rows for label, (_, rows) in latest.items()}
+            record = (int(fields[3]), int(fields[1]), fields[2])
+            latest[label] = max(record, latest.get(label, record))
+    return {label: rows for label, (_, rows, source) in latest.items() if sources is None or sources.get(label, "") == source}
 
 
-def mark_finished(spark: SparkSession, store: str, layer: str, counts: dict[str, int]) -> None:
+def mark_finished(
+    spark: SparkSession, store: str, layer: str, counts: dict[str, int], sources: dict[str, str] | None = None
+) -> None:
     """Record finished partitions; the newest record of a partition is the one that counts."""
     if not counts:
         return
@@ -314,5 +298,5 @@ def mark_finished(spark: SparkSession, store: str, layer: str, counts: dict[str,
     jvm = spark.sparkContext._jvm
     written_at = time.time_ns() // 1000
     for label, n in counts.items():
-        name = f"{label.encode().hex()}.{int(n)}.{written_at}"
+        name = f"{label.encode().hex()}.{int(n)}.{(sources or {}).get(label, '')}.{written_at}"
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), True).close()

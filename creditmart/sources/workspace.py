@@ -12,9 +12,9 @@ gold, model and prediction stores below a workspace folder:
 A cluster without either setting is an error: a machine-local folder would
 not be visible to the executors.
 
-Stores are keyed by the source folder and by a fingerprint of this package's
-code, so a resumed backfill never mixes months computed from other inputs or
-by an older version of the jobs.
+Stores are keyed by the path of the source folder alone, so they last: a job that
+runs again after new files have landed, or with newer code, meets the state it left
+behind. What was built from which rows is recorded in the stores themselves.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ import hashlib
 import os
 import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -81,48 +80,10 @@ def workspace_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "creditmart")
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Hash of this package's source files: stores written by other code versions are not reused."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                path = os.path.join(folder, name)
-                digest.update(os.path.relpath(path, root).encode())
-                with open(path, "rb") as handle:
-                    digest.update(handle.read())
-    return digest.hexdigest()[:12]
-
-
-def source_files(spark: SparkSession, source_dir: str) -> list[str]:
-    """Name, size and time of every file of a source folder, on any file system that Spark reads."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files, found = system.listFiles(path, True), []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return sorted(found)
-
-
-def source_fingerprint(source_dir: str, files: list[str] = ()) -> str:
-    """Identity of a source folder: its path and, when given, its files."""
-    name = source_dir if "://" in source_dir else os.path.abspath(source_dir)
-    return hashlib.sha1("\n".join([name, *files]).encode()).hexdigest()[:12]
-
-
 def store_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder holding every store derived from ``source_dir`` (as it is now) by this code version."""
-    fingerprint = source_fingerprint(source_dir, source_files(spark, source_dir))
-    return os.path.join(workspace_root(spark), f"src-{fingerprint}-{code_fingerprint()}")
-
-
-def stream_store_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the streaming jobs reading ``source_dir``: keyed by the folder only, so that a stream
-    restarted after new files land resumes from its checkpoint."""
-    return os.path.join(workspace_root(spark), f"stream-{source_fingerprint(source_dir)}-{code_fingerprint()}")
+    """Folder holding every store derived from ``source_dir``."""
+    name = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return os.path.join(workspace_root(spark), f"src-{hashlib.sha1(name.encode()).hexdigest()[:12]}")
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("loan_ledger", "financials", "attributes", "clickstream")
+RAW_TABLES = ("loan_ledger", "financials", "attributes", "clickstream", "loan_products")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

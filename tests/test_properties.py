@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditmart.operators.profiling import population_stability
 from creditmart.operators.versions import latest_version, merge_latest, validity_history
 from creditmart.plans import quality
-from creditmart.plans.features import merge_into_history
+from creditmart.plans.current_state import merge_into_history
 from creditmart.sources.tables import read_clickstream, read_financials, read_ledger
 from oracle import rows_of_spark
 

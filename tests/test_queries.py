@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from creditmart.plans import features, features_sql, labels, labels_sql, modeling, modeling_sql
+from creditmart.plans import applications, features, features_sql, label_loads, labels, labels_sql, modeling, modeling_sql
 from creditmart.plans import portfolio, portfolio_sql, profile, profile_sql, quality, quality_sql
 from creditmart.streaming import jobs as streams
 from creditmart.streaming import jobs_sql as streams_sql
@@ -23,6 +23,8 @@ CHECKED = [
     (labels.ledger_latest_version, labels_sql.LEDGER_LATEST_VERSION_SQL),
     (labels.first_default_per_loan, labels_sql.FIRST_DEFAULT_PER_LOAN_SQL),
     (labels.backfill_progress, labels_sql.BACKFILL_PROGRESS_SQL),
+    (label_loads.replay_monthly_loads, labels_sql.REPLAY_MONTHLY_LOADS_SQL),
+    (label_loads.label_backfill_audit_reconciliation, labels_sql.LABEL_BACKFILL_AUDIT_SQL),
     (features.ingest_feature_sources, features_sql.INGEST_FEATURE_SOURCES_SQL),
     (features.silver_financials, features_sql.SILVER_FINANCIALS_SQL),
     (features.silver_attributes, features_sql.SILVER_ATTRIBUTES_SQL),
@@ -34,6 +36,7 @@ CHECKED = [
     (features.customer_profile_history, features_sql.CUSTOMER_PROFILE_HISTORY_SQL),
     (features.clickstream_latest_version, features_sql.CLICKSTREAM_LATEST_VERSION_SQL),
     (modeling.training_set, modeling_sql.TRAINING_SET_SQL),
+    (applications.application_training_set, modeling_sql.APPLICATION_TRAINING_SET_SQL),
     (modeling.out_of_time_split, modeling_sql.OUT_OF_TIME_SPLIT_SQL),
     (modeling.fit_scaler, modeling_sql.FIT_SCALER_SQL),
     (modeling.apply_scaler, modeling_sql.APPLY_SCALER_SQL),
@@ -79,7 +82,7 @@ def test_job_matches_statement(spark, sf001, job, sql):
 ODD = [c for c in CHECKED if c[0].__name__ in {
     "gold_labels", "backfill_labels", "ledger_latest_version", "silver_financials", "silver_attributes",
     "gold_features", "customer_risk_profile", "exposure_by_occupation", "ledger_validation", "duplicate_rows_report",
-    "stream_default_alerts", "training_set", "feature_histograms", "feature_drift_psi",
+    "stream_default_alerts", "training_set", "application_training_set", "replay_monthly_loads", "feature_histograms", "feature_drift_psi",
 }]
 
 

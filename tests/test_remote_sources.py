@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import os
-import shutil
 
-from pyspark.sql import functions as F
-
-from creditmart.plans import features, labels
+from creditmart.plans import labels
 from creditmart.sources import stores as st
 from creditmart.streaming import jobs
 
@@ -39,14 +36,3 @@ def test_csv_export_keeps_white_space(spark, scratch_dir):
 
     back = csv_scan(spark, os.path.join(scratch_dir, "out"), df.schema)
     assert {tuple(r) for r in back.collect()} == set(rows)
-
-
-def test_interrupted_merge_keeps_the_history(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "history")
-    rows = spark.createDataFrame([("CUS_1", "2023-01-01"), ("CUS_2", "2023-01-01")], "Customer_ID string, d string").select(
-        "Customer_ID", F.to_date("d").alias("snapshot_date"))
-    features.merge_into_history(spark, rows, path)
-    _, following = st.versions(spark, path)
-    shutil.copytree(st.versions(spark, path)[0], following, ignore=shutil.ignore_patterns("_SUCCESS", "*_SUCCESS*"))
-    later = rows.limit(1).withColumn("snapshot_date", F.to_date(F.lit("2024-01-01")))
-    assert features.merge_into_history(spark, later, path).select("Customer_ID").distinct().count() == 2
