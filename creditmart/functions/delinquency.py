@@ -59,6 +59,10 @@ def is_month_start(date_col: Column) -> Column:
     return F.dayofmonth(date_col) == 1
 
 
+#: Roll-rate buckets of missed installments.
+MISSED_BUCKETS = ("0", "1", "2", "3+")
+
+
 def missed_bucket(missed: Column) -> Column:
     """Roll-rate bucket of a missed-installment count: '0', '1', '2' or '3+'."""
     return (

@@ -88,3 +88,15 @@ b AS (SELECT k.Customer_ID, k.loan_start_date, c.snapshot_date AS feature_date,
 SELECT l.*, b.feature_date, {", ".join("b." + f for f in _FEATURES)}
 FROM l LEFT JOIN b ON b.Customer_ID = l.Customer_ID AND b.loan_start_date = l.loan_start_date
 """
+
+FEATURE_INFORMATION_VALUE_SQL = f"""
+WITH t AS (SELECT * FROM ({TRAINING_SET_SQL}) x WHERE "window" = 'dev'),
+v AS ({" UNION ALL ".join(f"SELECT '{f}' AS feature, {f} AS v, label FROM t" for f in _FEATURES)}),
+k AS (SELECT feature, label, CASE WHEN v IS NULL THEN -1
+             ELSE (10 * (RANK() OVER (PARTITION BY feature, v IS NULL ORDER BY v) - 1)) // COUNT(v) OVER (PARTITION BY feature) END AS bin FROM v),
+b AS (SELECT feature, CAST(bin AS INTEGER) AS bin, COUNT(*) AS row_count, CAST(SUM(label) AS BIGINT) AS defaults FROM k GROUP BY ALL),
+s AS (SELECT *, SUM(defaults) OVER f AS bad, SUM(row_count - defaults) OVER f AS good FROM b WINDOW f AS (PARTITION BY feature)),
+w AS (SELECT *, CASE WHEN bad > 0 AND good > 0 THEN GREATEST((row_count - defaults) / good, 0.0001) END AS g,
+             CASE WHEN bad > 0 AND good > 0 THEN GREATEST(defaults / bad, 0.0001) END AS d FROM s)
+SELECT feature, bin, row_count, defaults, LN(g / d) AS woe, SUM((g - d) * LN(g / d)) OVER (PARTITION BY feature) FROM w
+"""

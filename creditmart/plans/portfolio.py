@@ -10,17 +10,19 @@ meet one row per customer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions import delinquency as d
 from creditmart.operators import features as fx
 from creditmart.operators import loans
-from creditmart.operators.versions import latest_per_key
+from creditmart.operators.versions import latest_per_key, latest_version
 from creditmart.plans.labels import BACKFILL_END, BACKFILL_START
 from creditmart.plans.modeling import label_rows
 from creditmart.sources import stores as st
-from creditmart.sources.tables import read_attributes, read_financials, read_ledger
+from creditmart.sources.tables import read_attributes, read_financials, read_ledger, read_source
 
 DEFAULT_DPD = 30
 #: What the silver rules and the choice of the latest version read.
@@ -66,12 +68,12 @@ def vintage_curve(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     )
 
 
-def monthly_position(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
-    """Per snapshot: active loans, balance, positive overdue amount and loans ``dpd``+ days past due.
+def monthly_position(silver: DataFrame, dpd: int = DEFAULT_DPD, by: Sequence[str] = ()) -> DataFrame:
+    """Per snapshot (and ``by``): active loans, balance, positive overdue amount and loans ``dpd``+ days past due.
 
     ``silver`` has one row per loan and snapshot, so loans are counted without a distinct.
     """
-    return silver.groupBy("snapshot_date").agg(
+    return silver.groupBy("snapshot_date", *by).agg(
         F.count("loan_id").alias("active_loans"),
         F.sum(F.col("balance").cast("double")).alias("total_balance"),
         F.sum(F.when(F.col("overdue_amt") > 0, F.col("overdue_amt").cast("double")).otherwise(F.lit(0.0))).alias(
@@ -101,6 +103,32 @@ def roll_rates(silver: DataFrame) -> DataFrame:
     return paired.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
 
 
+def roll_rate_shares(rates: DataFrame) -> DataFrame:
+    """``roll_rates`` as shares of each month's from-bucket, with a row for every to-bucket."""
+    buckets = F.explode(F.array(*[F.lit(b) for b in d.MISSED_BUCKETS])).alias("to_bucket")
+    whole = rates.groupBy("snapshot_date", "from_bucket").agg(F.sum("loans").alias("from_loans")).select("*", buckets)
+    loans_moved = F.coalesce("loans", F.lit(0)).cast("long")
+    return whole.join(rates, ["snapshot_date", "from_bucket", "to_bucket"], "left").select(
+        "snapshot_date", "from_bucket", "to_bucket", loans_moved.alias("loans"), "from_loans", (loans_moved / F.col("from_loans")).alias("share"))
+
+
+def segment_position(silver: DataFrame, products: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
+    """``monthly_position`` by product and channel, by each alone, and in total.
+
+    ``silver`` has one row per loan and snapshot. Loans of unknown product or channel
+    are groups of their own, which their ``level`` tells apart from subtotals. The
+    subtotals are added up from the finest groups, not from the loans again.
+    """
+    latest = latest_version(products.select("loan_id", "product", "channel", "loaded_at"), ["loan_id"], "loaded_at").drop("loaded_at")
+    finest = monthly_position(silver.join(latest, "loan_id", "left"), dpd, ["product", "channel"])
+    sums = [F.sum(c).alias(c) for c in ("active_loans", "total_balance", "total_overdue", "delinquent_loans")]
+    month, product, channel = F.col("snapshot_date"), F.col("product"), F.col("channel")
+    levels = finest.groupingSets([[month, product, channel], [month, product], [month, channel], [month]], month, product, channel).agg(
+        F.element_at(F.array(*[F.lit(name) for name in ("segment", "product", "channel", "total")]), (F.grouping_id() + 1).cast("int")).alias("level"), *sums)
+    return levels.select("snapshot_date", "level", "product", "channel", "active_loans", "total_balance", "total_overdue", "delinquent_loans",
+                         (F.col("delinquent_loans") / F.col("active_loans")).alias("delinquent_share"))
+
+
 def borrower_risk(silver: DataFrame, dpd: int = DEFAULT_DPD) -> DataFrame:
     """Per borrower: loans, worst DPD, defaulted loans and last month seen (two-level aggregation)."""
     per_loan = (
@@ -213,3 +241,14 @@ def bad_rate_by_mob(spark: SparkSession, source_dir: str) -> DataFrame:
 def final_outcome_bad_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of matured loans 30+ days past due at their tenth installment, by start month."""
     return final_outcome_of(silver_range(read_ledger(spark, source_dir)))
+
+
+def roll_rate_matrix_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency roll rates as shares of the bucket that loans came from, ready to chart."""
+    return roll_rate_shares(delinquency_roll_rates(spark, source_dir))
+
+
+def product_segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly portfolio position by loan product and origination channel, with subtotals."""
+    silver = current_silver(read_ledger(spark, source_dir), "balance")
+    return segment_position(silver, read_source(spark, source_dir, "loan_products"))

@@ -75,3 +75,22 @@ SELECT loan_start_date, CAST(COUNT(*) AS BIGINT) AS row_count,
        SUM(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) / COUNT(*) AS bad_rate
 FROM {_MATURED} AND installment_num = 10 GROUP BY loan_start_date
 """
+
+ROLL_RATE_MATRIX_SHARES_SQL = f"""
+WITH r AS ({DELINQUENCY_ROLL_RATES_SQL}),
+f AS (SELECT snapshot_date, from_bucket, CAST(SUM(loans) AS BIGINT) AS from_loans FROM r GROUP BY ALL),
+t AS (SELECT * FROM f, (VALUES ('0'), ('1'), ('2'), ('3+')) b(to_bucket))
+SELECT t.snapshot_date, t.from_bucket, t.to_bucket, COALESCE(r.loans, 0), from_loans, COALESCE(r.loans, 0) / from_loans
+FROM t LEFT JOIN r USING (snapshot_date, from_bucket, to_bucket)
+"""
+
+PRODUCT_SEGMENT_REPORT_SQL = f"""
+WITH p AS (SELECT DISTINCT loan_id, product, channel FROM loan_products
+           QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY loan_id)),
+s AS (SELECT s.*, p.product, p.channel FROM ({CURRENT_SILVER}) s LEFT JOIN p ON p.loan_id = s.loan_id)
+SELECT snapshot_date, CASE GROUPING(product, channel) WHEN 0 THEN 'segment' WHEN 1 THEN 'product' WHEN 2 THEN 'channel' ELSE 'total' END,
+       product, channel, COUNT(*), SUM(CAST(balance AS DOUBLE)),
+       SUM(CASE WHEN overdue_amt > 0 THEN CAST(overdue_amt AS DOUBLE) ELSE 0 END), COUNT(*) FILTER (dpd >= 30),
+       COUNT(*) FILTER (dpd >= 30) / COUNT(*)
+FROM s GROUP BY GROUPING SETS ((snapshot_date, product, channel), (snapshot_date, product), (snapshot_date, channel), (snapshot_date))
+"""

@@ -84,11 +84,19 @@ CLICKSTREAM_SCHEMA = _schema(
     ("loaded_at", TimestampType()),
 )
 
+PRODUCTS_SCHEMA = _schema(
+    ("loan_id", StringType()),
+    ("product", StringType()),
+    ("channel", StringType()),
+    ("loaded_at", TimestampType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "loan_ledger": LEDGER_SCHEMA,
     "financials": FINANCIALS_SCHEMA,
     "attributes": ATTRIBUTES_SCHEMA,
     "clickstream": CLICKSTREAM_SCHEMA,
+    "loan_products": PRODUCTS_SCHEMA,
 }
 
 # Silver loans: amounts narrowed to 32-bit floats, four delinquency columns added.

@@ -178,17 +178,28 @@ def _any(conditions):
     return out
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV export; quotes inside fields are doubled, NULL is an empty field."""
+#: The text format of extracts and exports: UTC timestamps to the microsecond, quotes doubled, every line break kept.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def csv_sink(df: DataFrame, path: str, file_rows: int = 0) -> None:
+    """Overwrite a headed CSV folder; NULL is an empty field and empty text two quotes.
+
+    ``file_rows`` bounds the rows of one file.
+    """
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=file_rows)
         .csv(path)
     )
 

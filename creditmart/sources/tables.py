@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditmart.sources.schemas import RAW_SCHEMAS
+from creditmart.sources.stores import CSV_FORMAT
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -56,12 +57,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     empty string (the NULL marker is set to a character that never occurs, so
     the two stay apart).
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("nullValue", "\u0001")
-        .option("emptyValue", "")
-    )
+    reader = spark.read.options(**CSV_FORMAT, nullValue="\u0001", emptyValue="", multiLine=True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
