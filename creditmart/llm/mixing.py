@@ -140,12 +140,16 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 
 def mix_documents(documents: DataFrame, **parameters) -> DataFrame:
-    """The mixed corpus: rows of ``documents``, each as often as the mix takes it, in training order."""
-    plan = plan_mix(documents, **parameters).select(
-        F.col("doc_id").alias("planned id"), F.col("fingerprint").alias("planned text"), F.col("times").alias("planned times"))
-    plan = plan.dropDuplicates(["planned id", "planned text"])  # equal rows share one plan
-    columns = [F.col(f"d.`{c}`") for c in documents.columns]
-    return (documents.alias("d").join(plan, F.xxhash64("d.doc_id", "d.text").eqNullSafe(F.col("planned text"))
-                                      & F.col("d.doc_id").eqNullSafe(F.col("planned id")))
-            .select(*columns, F.explode("planned times").alias("training time"))
-            .orderBy("training time", "d.doc_id").drop("training time"))
+    """The mixed corpus: rows of ``documents``, each as often as the mix takes it, in training order.
+
+    Rows equal in doc_id and text have a plan each; the first of them follows the first plan, and so on.
+    """
+    key = lambda print_: F.struct(F.col("doc_id"), print_.alias("text"))
+    plan = plan_mix(documents, **parameters).groupBy(key(F.col("fingerprint")).alias("planned row")).agg(
+        F.array_sort(F.collect_list("times")).alias("planned times"))
+    same_row = Window.partitionBy("this row").orderBy(F.lit(1))
+    numbered = (documents.select(F.struct("*").alias("document"), key(F.xxhash64("doc_id", "text")).alias("this row"))
+                .withColumn("copy", F.row_number().over(same_row)))
+    return (numbered.join(plan, F.col("this row") == F.col("planned row"))
+            .select("document", F.explode(F.get("planned times", F.col("copy") - 1)).alias("training time"))
+            .orderBy("training time", "document.doc_id").select("document.*"))

@@ -34,6 +34,8 @@ from creditmart.llm.tables import written
 
 #: Characters in a chunk. Longer texts are split.
 CHUNK_CHARS = 32_768
+#: Ids decoded at once, and pairs of pieces whose fit is remembered by a worker.
+DECODED_IDS, KNOWN_PAIRS = 200_000, 50_000
 GAP = "▁"
 #: No piece reaches across the start of a word.
 WORD_START = re.compile(f"(?<!{GAP}){GAP}")
@@ -52,7 +54,7 @@ class PieceModel:
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.first_byte = self.library.piece_to_id("<0x00>")
-        self.fit = lru_cache(maxsize=1_000_000)(self._fit)
+        self.fit = lru_cache(maxsize=KNOWN_PAIRS)(self._fit)
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -248,9 +250,14 @@ def decode_parts(encoded: DataFrame, model_path: str) -> DataFrame:
         library = PieceModel.shared(model_path).library
         gap = library.piece_to_id(GAP)
         for batch in batches:
-            parts = batch.column("part").to_pylist()
-            # the library drops one gap before the first word: a later part gets one more to lose
-            texts = library.decode([[gap, *ids] if part else ids for part, ids in zip(parts, batch.column("ids").to_pylist())])
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            ends = np.cumsum(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False))
+            first = 0
+            while first < batch.num_rows:
+                last = max(first + 1, int(np.searchsorted(ends, DECODED_IDS + (ends[first - 1] if first else 0), side="right")))
+                some = batch.slice(first, last - first)
+                # the library drops one gap before the first word: a later part gets one more to lose
+                texts = library.decode([[gap, *ids] if part else ids for part, ids in zip(some.column("part").to_pylist(), some.column("ids").to_pylist())])
+                yield some.append_column("text", pa.array(texts, pa.string()))
+                first = last
 
     return encoded.mapInArrow(decode, "doc_id long, part int, ids array<int>, text string")

@@ -251,3 +251,41 @@ def test_tool_calls(spark):
                       ("result", "zz", "no call"), ("message", None, "ok"), ("call", "c", "$.y: missing"), ("call", None, "$: not JSON")]
     assert '{"arguments":{"x":1,"y":2},"id":"a","name":"add"}' in {r.record for r in found.collect()}
     assert tool_calls.link_tool_calls(messages.limit(0), {}).count() == 0
+
+
+def test_references_between_messages(spark):
+    # All calls are made up.
+    need = lambda *ids: "[" + ",".join(f'{{"$result": "{i}"}}' for i in ids) + "]"
+    rows = [(1, turn, "assistant", None, [(call_id, "f", arguments)], None) for turn, call_id, arguments in (
+        (1, "a", "{}"), (2, "b", need("a")), (3, "c", need("d", "a")), (4, "d", need("c")), (5, "e", need("gone")))]
+    rows += [(2, 9, "assistant", None, [("gone", "f", "{}")], None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
+                                     "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    found = {r.call_id: r.status for r in tool_calls.link_tool_calls(messages, {"f": {}}).where("kind = 'call' and conv_id = 1").collect()}
+    assert found == {"a": "no result", "b": "no result", "c": "$: later call d", "d": "no result", "e": "$: no call gone"}
+
+
+def test_arguments_against_schemas():
+    schema = {"type": ["object", "null"], "properties": {
+        "n": {"type": "integer", "minimum": 1}, "s": {"type": "string", "pattern": "^a", "minLength": 2, "maxLength": 3},
+        "c": {"const": 1}, "e": {"enum": [True, "x"]}, "any": {"anyOf": [{"type": "string"}, {"type": "array", "maxItems": 1}]}}}
+    tool_calls.check_schema(schema)
+    good = ["null", '{"n": 1.0}', '{"s": "ab"}', '{"c": 1.0, "e": true}', '{"any": "x"}', '{"any": [1]}', "", None]
+    bad = ["[]", '{"n": 1.5}', '{"n": true}', '{"n": 0}', '{"s": "ba"}', '{"s": "a"}', '{"s": "abcd"}', '{"c": true}', '{"e": 1}', '{"any": [1, 2]}', '{"any": 1}']
+    for text in good + bad:
+        value, wrong = tool_calls.parsed(text)
+        assert wrong is None and (tool_calls.problem(value, schema) is None) == (text in good), text
+    deep = "[" * 100_000 + "]" * 100_000
+    assert [tool_calls.parsed(t)[1] for t in ("NaN", "{", '"\\ud800"', deep)] == ["$: not JSON"] * 3 + [tool_calls.TOO_DEEP]
+    with pytest.raises(ValueError):
+        tool_calls.check_schema({"properties": {"x": {"multipleOf": 2}}})
+
+
+def test_repeated_rows_each_follow_a_plan(spark):
+    rows = [(i % 3, "one two three", "s", i % 2) for i in range(12)] + [(None, "a b", "t", 0)] * 5 + [(9, "w " * 40, "u", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int").repartition(3)
+    planned = Counter()
+    for r in mixing.plan_mix(documents).collect():
+        planned[r.doc_id] += len(r.times)
+    mixed = mixing.mix_documents(documents)
+    assert mixed.columns == documents.columns and Counter(r.doc_id for r in mixed.collect()) == +planned
