@@ -10,11 +10,12 @@ collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.operators.ranking import DEFAULT_BUCKETS, exclusive_running_sums, quantile_buckets
+from creditmart.operators.ranking import BUCKET_ROWS, exclusive_running_sums, quantile_buckets
 
 
 def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
@@ -31,14 +32,16 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> Da
 
 def auc_from_counts(
     counts: DataFrame, by: Sequence[str], score: str = "_score", pos: str = "_pos", neg: str = "_neg",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact AUC per group from (score, positive weight, negative weight) rows, one row per distinct score.
 
     AUC = sum over scores of pos(s) * (negatives below s + neg(s) / 2), divided
-    by (positives x negatives); NULL when a group lacks either class.
+    by (positives x negatives); NULL when a group lacks either class. The number of
+    buckets follows the number of rows unless it is given.
     """
     by = list(by)
+    buckets = buckets or max(1, ceil(counts.count() / BUCKET_ROWS))
     bucketed = quantile_buckets(counts, score, buckets)
     running = exclusive_running_sums(bucketed, by, [score], [neg])
     contribution = F.col(pos) * (F.col(f"{neg}_before") + F.col(neg) / F.lit(2.0))
@@ -52,7 +55,7 @@ def auc_from_counts(
     return result.select(*by, auc.alias("auc"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC of ``score`` against a 0/1 ``label`` per group; every row counts, repeats included."""
     return auc_from_counts(score_counts(df, label, score, by), by, buckets=buckets)
 

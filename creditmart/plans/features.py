@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 FEATURE_START = "2023-01-01"
 FEATURE_END = "2024-12-01"
 FEATURE_SOURCES = ("financials", "attributes", "clickstream")
+#: To be raised when a cleaning rule changes: stored feature tables are then built anew.
+RULES_VERSION = 1
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,15 @@ def gold_features_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def kept_gold_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold customer table as a stored one, for reports that read a few of its columns; built anew when a source has changed."""
+    keys = ["Customer_ID", "snapshot_date"]
+    sources = [st.table_signature(read_source(spark, source_dir, name), [*keys, "loaded_at"] if name == "clickstream" else keys)
+               for name in FEATURE_SOURCES]
+    return st.kept_table(spark, os.path.join(store_root(spark, source_dir), "reports"), "gold_features",
+                         "-".join([str(RULES_VERSION), *sources]), lambda: gold_features_of(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditmart.operators import features as fx
 from creditmart.operators import profiling as pf
-from creditmart.plans.features import gold_features_of
+from creditmart.plans.features import kept_gold_features
 from creditmart.plans.modeling import label_rows
 from creditmart.sources import stores as st
 from creditmart.sources.schemas import FEATURE_COLUMNS
@@ -43,12 +43,12 @@ PROFILED_FEATURES = [
 
 
 def profiled_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fx.feature_means_wide(gold_features_of(spark, source_dir))
+    return fx.feature_means_wide(kept_gold_features(spark, source_dir))
 
 
 def occupation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency of each occupation among rows of the joined feature table, most frequent first."""
-    return pf.value_counts(gold_features_of(spark, source_dir), "Occupation")
+    return pf.value_counts(kept_gold_features(spark, source_dir), "Occupation")
 
 
 def feature_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,12 +63,12 @@ def feature_density(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def income_quantile_99(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact 99th percentile of annual income in the joined feature table."""
-    return pf.exact_quantile(gold_features_of(spark, source_dir), "Annual_Income", 0.99)
+    return pf.exact_quantile(kept_gold_features(spark, source_dir), "Annual_Income", 0.99)
 
 
 def trimmed_income_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Histogram of annual income after removing rows above its 99th percentile."""
-    trimmed = pf.trim_upper_tail(gold_features_of(spark, source_dir), "Annual_Income", 0.99)
+    trimmed = pf.trim_upper_tail(kept_gold_features(spark, source_dir), "Annual_Income", 0.99)
     return pf.histogram(trimmed, ["Annual_Income"], 30).drop("feature")
 
 
@@ -87,8 +87,7 @@ def feature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     or scaled density).
     """
     checkpoint_dir(spark)
-    # The gold table feeds six profiles; it is materialised once in the checkpoint folder.
-    gold = profiled_gold(spark, source_dir).checkpoint()
+    gold = profiled_gold(spark, source_dir)
     hist = pf.histogram(gold, PROFILED_FEATURES, 30).select(
         F.lit("histogram").alias("section"), "feature", F.col("bin").cast("string").alias("key"),
         F.col("bin_start").alias("x"), F.col("count").cast("double").alias("value"), F.col("bin_end").alias("extra"),

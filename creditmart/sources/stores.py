@@ -268,6 +268,11 @@ def row_signatures(df: DataFrame, by: str, keys: Sequence[str]) -> dict[object,
     return {r[by]: hashlib.sha1(f"{r['n']} {r['mix']} {r['total']}".encode()).hexdigest()[:16] for r in found.collect()}
 
 
+def table_signature(df: DataFrame, keys: Sequence[str]) -> str:
+    """The same for a whole table."""
+    return row_signatures(df.select(*keys, F.lit(1).alias("all rows")), "all rows", keys).get(1, "none")
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
