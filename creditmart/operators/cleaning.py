@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from creditmart.functions.text import reads_as_non_negative, reads_in_range, strip_one_trailing, to_double
+from creditmart.functions.text import strip_one_trailing, to_double
 
 
 def any_missing(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
@@ -26,40 +26,18 @@ def any_missing(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
     return reduce(lambda a, b: a | b, checks, F.lit(False))
 
 
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with any NULL or NaN, over all or the chosen columns."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
 def is_sentinel(values: Mapping[str, Sequence[str]]) -> Column:
     """True when any listed column holds one of its placeholder values (NULL is not a match)."""
     checks = [F.coalesce(F.col(c).cast("string").isin(list(v)), F.lit(False)) for c, v in values.items()]
     return reduce(lambda a, b: a | b, checks, F.lit(False))
 
 
-def drop_sentinels(df: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:
-    return df.where(~is_sentinel(values))
-
-
 def strip_trailing_marker(df: DataFrame, marker: str = "_") -> DataFrame:
     """Remove one trailing ``marker`` from every text column; other columns are untouched."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: strip_one_trailing(F.col(c), marker) for c in text}) if text else df
 
 
-def all_non_negative(cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [reads_as_non_negative(F.col(c)) for c in cols], F.lit(True))
-
-
-def keep_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose listed columns all read as numbers >= 0 (compared as doubles)."""
-    return df.where(all_non_negative(cols))
-
-
-def keep_in_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
-    return df.where(reads_in_range(F.col(col), lo, hi))
-
-
 def enforce_schema(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
     """Cast the listed columns in one projection; values that do not convert become NULL."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
@@ -79,15 +57,6 @@ def cast_all_except(df: DataFrame, dtype: DataType | str, keep: Sequence[str]) -
     return df.select(*[F.col(c) if c in keep_set else cast(c).alias(c) for c in df.columns])
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (), rename=None) -> DataFrame:
-    out = df.select(*keep) if keep else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
 def select_by_prefix(df: DataFrame, prefix: str = "fe_", keys: Sequence[str] = ()) -> DataFrame:
     """Key columns, then every column starting with ``prefix`` in schema order."""
     return df.select(*keys, *[c for c in df.columns if c.startswith(prefix) and c not in keys])

@@ -10,8 +10,8 @@ broadcast as a small table), and the join runs on the key plus a salt:
   ``[0, salt)``, so the rows of one hot key are spread over ``salt`` tasks;
 * a right row of a hot key is copied once per salt value, so every salted
   left row still meets all of its partners;
-* other rows keep salt 0 and join as usual; rows with a NULL key (which never
-  match) are spread by salt too.
+* other rows keep salt 0 and join as usual. Rows with a NULL key never match, so
+  they take no part in the join and are only added to the result of a left one.
 
 ``salt`` grows with the share of the hottest key so that no task receives
 more than about ``hot_share`` of the left rows, up to ``max_salt``. The result
@@ -44,11 +44,16 @@ def join_splitting_hot_keys(
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins are supported")
     keys = list(keys)
+    joined = _salted_join(left.where(~_any_null(keys)), right, keys, how, hot_share, max_salt)
+    return joined if how == "inner" else joined.unionByName(left.where(_any_null(keys)), allowMissingColumns=True)
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_share: float, max_salt: int) -> DataFrame:
     spark = left.sparkSession
     out_cols = [*keys, *[c for c in left.columns if c not in keys], *[c for c in right.columns if c not in keys]]
 
     # One row per key, kept only while the two small reads into the Spark driver below use it.
-    counts = left.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
+    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).collect()[0]
         total, top = int(stats["total"] or 0), int(stats["top"] or 0)
@@ -70,7 +75,7 @@ def join_splitting_hot_keys(
     spread = flagged_left.withColumn(
         "_salt",
         F.when(
-            F.coalesce(F.col("_hot"), F.lit(False)) | _any_null(keys),
+            F.coalesce(F.col("_hot"), F.lit(False)),
             F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)),
         ).otherwise(F.lit(0)),
     ).drop("_hot")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creditmart.functions import delinquency as d
+from creditmart.operators.cleaning import enforce_schema
 from creditmart.operators.versions import latest_version
 from creditmart.sources.schemas import LABEL_COLUMNS, SILVER_LOAN_TYPES
 from creditmart.sources.stores import to_date
@@ -45,11 +46,6 @@ def at_loan_age(df: DataFrame, n: int, column: str = "mob") -> DataFrame:
     return df.where(F.col(column) == F.lit(int(n)))
 
 
-def enforce_loan_types(df: DataFrame) -> DataFrame:
-    """Cast the ledger columns to their silver types in one projection; bad values become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in SILVER_LOAN_TYPES.items() if c in df.columns})
-
-
 def fill_numeric(df: DataFrame, value=0) -> DataFrame:
     """Replace NULL and NaN with ``value`` in every numeric column."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
@@ -72,7 +68,7 @@ def silver_loans(ledger: DataFrame) -> DataFrame:
     Each input row gives one output row; repeats and restated versions stay,
     and columns other than the typed ones pass through unchanged.
     """
-    typed = enforce_loan_types(ledger)
+    typed = enforce_schema(ledger, SILVER_LOAN_TYPES)
     derived = typed.withColumns(
         {
             "mob": d.month_on_book(F.col("installment_num")),

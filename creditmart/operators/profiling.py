@@ -31,18 +31,6 @@ HISTOGRAM_SCHEMA = StructType(
 )
 
 
-def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per group (or of the whole table), the audit figure of each stage."""
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    return grouped.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def order_result(df: DataFrame, by: Sequence[str], descending: bool = False, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Sort a (small) aggregate by ``by``, breaking ties on ``tie_breakers`` ascending."""
-    keys = [F.desc(c) if descending else F.asc(c) for c in by] + [F.asc(c) for c in tie_breakers]
-    return df.orderBy(*keys)
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> list:
     """The first ``n`` rows, in ``order_by`` order when given (a top-n, not a full sort)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n).collect()

@@ -35,6 +35,7 @@ from creditmart.models import training as tr
 from creditmart.models.boosting import BoostedModel
 from creditmart.models.scaler import apply_scaler as scale_rows, fit_scaler as fit_stats, scaler_stats_frame
 from creditmart.models.splits import TimeWindows, out_of_time_split as window_rows, stratified_folds as fold_rows, stratified_split as split_rows
+from creditmart.operators.cleaning import select_by_prefix
 from creditmart.operators.joins import join_splitting_hot_keys
 from creditmart.operators.loans import in_date_range, in_dates
 from creditmart.operators.profiling import population_stability
@@ -110,7 +111,7 @@ def predictions_store(spark: SparkSession, source_dir: str) -> str:
 def build_training_set(labels: DataFrame, clickstream: DataFrame, windows: TimeWindows) -> DataFrame:
     """Labels of the two windows left-joined to same-month clickstream rows (every matching row counts)."""
     windowed = window_rows(labels, windows).select("loan_id", "Customer_ID", "snapshot_date", "label", "window")
-    clicks = clickstream.select("Customer_ID", "snapshot_date", *FEATURE_COLUMNS).where(
+    clicks = select_by_prefix(clickstream, "fe_", ["Customer_ID", "snapshot_date"]).where(
         F.col("snapshot_date").between(F.lit(windows.dev_start), F.lit(windows.oot_end))
     )
     # A borrower with many loans makes a few (customer, month) keys hot; they are joined apart.

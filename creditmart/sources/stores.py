@@ -241,11 +241,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory())
 
 
-def snapshot_scan(spark: SparkSession, store: str, schema: StructType, snapshot_date) -> DataFrame:
-    """One month of a store, read through partition pruning."""
-    return read_store(spark, store, schema).where(F.col("snapshot_date") == F.lit(to_date(snapshot_date)))
-
-
 # ---------------------------------------------------------------------------
 # Progress markers for resumable jobs
 #
