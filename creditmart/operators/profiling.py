@@ -64,7 +64,7 @@ def bin_edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
     return lo, hi, (hi - lo) / bins
 
 
-def _bin_index(v: Column, start: float, width: float, bins: int) -> Column:
+def _bin_index(v: Column, start: float | Column, width: float | Column, bins: int) -> Column:
     """Equal-width bin of a value, clamped to [0, bins - 1]; NULL stays NULL (``greatest`` would skip it)."""
     raw = F.floor((v - F.lit(start)) / F.lit(width)).cast("int")
     # the quotient can round across an edge: the edges themselves decide
@@ -84,12 +84,11 @@ def histogram(df: DataFrame, features: Sequence[str], bins: int = 30) -> DataFra
     if not present:
         return spark.createDataFrame([], StructType([*HISTOGRAM_SCHEMA.fields, StructField("count", LongType())]))
     edges = {c: bin_edges(ranges[c][0], ranges[c][1], bins) for c in present}
-    indexed = df.select(
-        *[_bin_index(_finite(F.col(c)), edges[c][0], edges[c][2], bins).alias(c) for c in present]
-    )
-    pairs = indexed.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("bin")) for c in present]))
-    ).where(F.col("bin").isNotNull())
+    # One bin expression for all features: one for each would be too much code for Spark to compile.
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), _finite(F.col(c)).alias("value")) for c in present])))
+    starts = spark.createDataFrame([(c, edges[c][0], edges[c][2]) for c in present], "feature string, start double, width double")
+    pairs = values.where(F.col("value").isNotNull()).join(F.broadcast(starts), "feature").select(
+        "feature", _bin_index(F.col("value"), F.col("start"), F.col("width"), bins).alias("bin"))
     counts = pairs.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("count"))
     spine_rows = [
         (c, b, edges[c][0] + b * edges[c][2], edges[c][0] + (b + 1) * edges[c][2]) for c in present for b in range(bins)
