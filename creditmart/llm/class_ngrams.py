@@ -3,7 +3,8 @@
 Every training word gets its class by exchange clustering over all word pairs.
 Texts are encoded once, in chunks that hold their own vocabulary; numbers and
 counts of words then reach the texts by one join on (chunk, word) rows instead of
-one row per word of running text. The classes are one byte per different word.
+one row per word of running text. Numbers travel and rest compressed. Every task
+gets the classes, one byte per word number, of which there are at most ``MOST_NUMBERS``.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.characters import text_slices
-from creditmart.llm.tables import written
+from creditmart.llm.tables import removed, written
 from creditmart.llm.words import split_words, word_codes
 
 #: Bytes of text in a chunk.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 EXCHANGE_CLASSES, EXCHANGE_ROUNDS = 64, 10
 #: Words that training lacks are classed like most training words with their last letter (folded to 48 values) and the mark after it.
 ENDINGS, MARKS = 48, ("", ".", ",", "|")
@@ -32,12 +34,23 @@ CLASSES = EXCHANGE_CLASSES + 1
 END = CLASSES - 1
 #: The neighbours of words that make up about so many tokens are kept together, and so many words are moved at once.
 BUCKET_TOKENS, MOVED_WORDS = 1_000_000, 5_000
+#: In vocabularies beyond this size, words share numbers, and words with one number share a class. It bounds what tasks and driver hold.
+MOST_NUMBERS = 2**28
 #: Added to word counts, and weight of the class frequencies in transitions.
 WORD_SMOOTHING, CLASS_SMOOTHING = 0.1, 4.0
 
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers below 2^32, all of one length."""
+    return zstandard.compress(np.concatenate([c.astype("<u4") for c in columns]).tobytes())
+
+
+def unpacked(data: pa.Scalar, columns: int = 1) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data.as_py()), "<u4").reshape(columns, -1)
+
+
 def encode_chunks(documents: DataFrame) -> DataFrame:
-    """Texts as word numbers. One row per chunk: chunk, doc_ids, held_out, lengths, codes (int32 bytes), words and n (in training texts)."""
+    """Texts as word numbers. One row per chunk: chunk, doc_ids, held_out, lengths, codes (packed), words and n (in training texts)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +63,7 @@ def encode_chunks(documents: DataFrame) -> DataFrame:
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row").slice(0, 1), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(counts)),
-                     pa.array([codes.astype("<i4").tobytes()], pa.binary()), one(vocabulary), one(pa.array(known, pa.int64()))],
+                     pa.array([packed(codes)], pa.binary()), one(vocabulary), one(pa.array(known, pa.int64()))],
                     ["chunk", "doc_ids", "held_out", "lengths", "codes", "words", "n"])
 
     return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
@@ -90,18 +103,11 @@ def best_classes(before: np.ndarray, after: np.ndarray, classes: np.ndarray, pai
 def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFrame, int]:
     """The neighbours of all ``size`` training words, and how many words share a row.
 
-    Row ``bucket`` has those of the words from ``bucket * span`` on as int32 arrays:
-    words (counted from there), others (twice the neighbour's number, and 1 more if it
-    comes after the word) and n.
+    Row ``bucket`` has those of the words from ``bucket * span`` on, packed: words
+    (counted from there), others (twice the neighbour's number, and 1 more if it comes
+    after the word) and how often they meet.
     """
     span = -(-size // (1 + tokens // BUCKET_TOKENS))
-    names = ["bucket", "words", "others", "n"]
-
-    def packed(bucket: int, keys: np.ndarray, n: np.ndarray) -> tuple:
-        return bucket, *(x.astype("<i4").tobytes() for x in (keys >> 32, keys & 0xFFFFFFFF, n))
-
-    def table(rows: list[tuple]) -> dict:
-        return {k: pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i, k in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,24 +117,27 @@ def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFram
                 good = chunk.training[:-1] & (chunk.text[:-1] == chunk.text[1:])
                 pairs, n = np.unique((own[:-1][good] << 32) + own[1:][good], return_counts=True)
                 one, other = pairs >> 32, pairs & 0xFFFFFFFF
-                for side, (word, neighbour) in enumerate(((other, one), (one, other))):
-                    keys = (word << 32) + 2 * neighbour + side
-                    order = np.argsort(keys)
-                    keys = keys[order]
-                    bucket = (keys >> 32) // span
-                    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(keys) else [0]
-                    yield pa.RecordBatch.from_pydict(table([
-                        packed(int(bucket[a]), keys[a:b] - (bucket[a] * span << 32), n[order[a:b]]) for a, b in zip(cuts, cuts[1:])]))
+                keys = np.concatenate(((other << 32) + 2 * one, (one << 32) + 2 * other + 1))
+                order = np.argsort(keys)
+                keys, n = keys[order], np.concatenate((n, n))[order]
+                bucket = (keys >> 32) // span
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(keys) else np.zeros(1, np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(bucket[cuts[:-1]], pa.int64()),
+                    "neighbours": pa.array([packed((keys[a:b] >> 32) - bucket[a] * span, keys[a:b] & 0xFFFFFFFF, n[a:b])
+                                            for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def merge(blocks: pa.Table) -> pa.Table:
-        words, others, n = (np.concatenate([np.frombuffer(x.as_py(), "<i4") for x in blocks.column(k)]) for k in names[1:])
-        keys = (words.astype(np.int64) << 32) + others.view(np.uint32)
+        words, others, n = np.concatenate([unpacked(x, 3) for x in blocks.column("neighbours")], axis=1)
+        keys = (words.astype(np.int64) << 32) + others
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
-        return pa.table(table([packed(blocks.column("bucket")[0].as_py(), keys[first], np.add.reduceat(n[order], first))]))
+        n = np.minimum(np.add.reduceat(n[order].astype(np.int64), first), 2**32 - 1)  # the most that fits
+        merged = packed(keys[first] >> 32, keys[first] & 0xFFFFFFFF, n)
+        return pa.table({"bucket": blocks.column("bucket").slice(0, 1), "neighbours": pa.array([merged], pa.binary())})
 
-    schema = "bucket long, words binary, others binary, n binary"
+    schema = "bucket long, neighbours binary"
     return written(chunks.select("held_out", "lengths", "codes", "numbers").mapInArrow(count, schema)
                    .groupBy("bucket").applyInArrow(merge, schema), "word-neighbours"), span
 
@@ -149,7 +158,7 @@ def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield batch.column("bucket")[i].as_py() * span, *(np.frombuffer(batch.column(k)[i].as_py(), "<i4") for k in ("words", "others", "n"))
+                yield batch.column("bucket")[i].as_py() * span, *unpacked(batch.column("neighbours")[i], 3)
 
     for turn in range(EXCHANGE_ROUNDS):
         shared = context.broadcast(classes)
@@ -173,7 +182,7 @@ def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
                 for first in range(0, len(own), MOVED_WORDS):
                     a, b = np.searchsorted(words, [first, first + MOVED_WORDS])
                     part = own[first:first + MOVED_WORDS]
-                    place = ((others[a:b] & 1) * len(part) + words[a:b] - first).astype(np.int64) * EXCHANGE_CLASSES + shared.value[others[a:b] >> 1]
+                    place = ((others[a:b] & 1).astype(np.int64) * len(part) + words[a:b] - first) * EXCHANGE_CLASSES + shared.value[others[a:b] >> 1]
                     sides = np.bincount(place, n[a:b], 2 * len(part) * EXCHANGE_CLASSES).reshape(2, len(part), EXCHANGE_CLASSES)
                     moves = np.flatnonzero(((start + first + np.arange(len(part))) // EXCHANGE_CLASSES % 2 == turn % 2) & sides.any(axis=(0, 2)))
                     part[moves] = best_classes(sides[0, moves], sides[1, moves], part[moves], pairs)
@@ -183,6 +192,7 @@ def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
         for row in neighbours.mapInArrow(move, "start long, classes binary").collect():
             classes[row["start"]:row["start"] + span] = np.frombuffer(row["classes"], np.uint8)
         shared.unpersist()
+    removed(neighbours)
     return classes
 
 
@@ -192,12 +202,12 @@ class ChunkText:
     def __init__(self, batch: pa.RecordBatch | pa.Table, row: int = 0):
         get = lambda name: batch.column(name)[row]
         self.lengths = get("lengths").values.to_numpy(zero_copy_only=False)
-        self.codes = np.frombuffer(get("codes").as_py(), "<i4")
+        self.codes = unpacked(get("codes"))[0]
         self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.held_out = get("held_out").values.to_numpy(zero_copy_only=False)
         self.training = ~self.held_out[self.text]
         #: of the chunk's words: their numbers, or -1 less their ending if training lacks them
-        self.numbers = np.frombuffer(get("numbers").as_py(), "<i4")
+        self.numbers = unpacked(get("numbers"))[0].view(np.int32)
 
 
 @dataclass
@@ -238,7 +248,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         "word", "total", F.spark_partition_id().alias("part"), (F.monotonically_increasing_id() % 2**33).alias("place")), "word-counts")
     parts = {r["part"]: r["n"] for r in counts.groupBy("part").agg(F.count("*").alias("n")).collect()}
     firsts = np.cumsum([0, *(parts.get(i, 0) for i in range(max(parts, default=0)))]).tolist()
-    counts = counts.select("word", "total", (F.get(F.lit(firsts), F.col("part")) + F.col("place")).cast("long").alias("number"))
+    counts = counts.select("word", "total", ((F.get(F.lit(firsts), F.col("part")) + F.col("place")) % MOST_NUMBERS).cast("long").alias("number"))
     texts = chunks.select(F.explode("held_out").alias("held_out")).where("not held_out").count()
     n_words, n_different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     tokens, different = n_words + texts, n_different + (texts > 0)
@@ -250,12 +260,14 @@ def score_texts(documents: DataFrame) -> DataFrame:
         numbers, known, code = -1 - word_endings(words), np.zeros(len(words), np.int64), right.column("code").to_numpy()
         numbers[code], known[code] = right.column("number").to_numpy(), right.column("total").to_numpy()
         return (left.select(["doc_ids", "held_out", "lengths", "codes"])
-                .append_column("numbers", pa.array([numbers.astype("<i4").tobytes()], pa.binary()))
-                .append_column("totals", pa.array([known.astype("<i8").tobytes()], pa.binary())))
+                .append_column("numbers", pa.array([packed(numbers.astype("<i4").view("<u4"))], pa.binary()))
+                .append_column("totals", pa.array([packed(known >> 32, known & 0xFFFFFFFF)], pa.binary())))
 
-    chunks = written(chunks.drop("n").groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(
+    numbered = written(chunks.drop("n").groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(
         number_words, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers binary, totals binary"), "numbered-chunks")
-    classes = documents.sparkSession.sparkContext.broadcast(exchange_classes(chunks, n_different, n_words))
+    removed(chunks)
+    chunks = numbered
+    classes = documents.sparkSession.sparkContext.broadcast(exchange_classes(chunks, min(n_different, MOST_NUMBERS), n_words))
 
     def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,7 +309,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk = ChunkText(batch, row)
-                known = np.frombuffer(batch.column("totals")[row].as_py(), "<i8")
+                high, low = unpacked(batch.column("totals")[row], 2)
+                known = (high.astype(np.int64) << 32) + low
                 own = model.classes_of(chunk.numbers)
                 steps, text = model.steps(chunk, own)
                 amount = len(chunk.lengths)

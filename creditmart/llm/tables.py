@@ -20,4 +20,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_scratch(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    found.scratch_folder = path
+    return found
+
+
+def removed(table: DataFrame) -> None:
+    """Delete the folder of a table that ``written`` returned, once nothing reads it any more."""
+    jvm, context = table.sparkSession._jvm, table.sparkSession.sparkContext
+    path = jvm.org.apache.hadoop.fs.Path(table.scratch_folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

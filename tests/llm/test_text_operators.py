@@ -206,6 +206,18 @@ def test_rare_words_have_learned_classes(spark):
     assert gain > np.log10(2.5)
 
 
+def test_words_may_share_numbers(spark, monkeypatch):
+    """With fewer numbers than words, counts stay those of each word, and the classes still help."""
+    r = random.Random(6)
+    texts = [(i, " ".join(f"{3 * r.randrange(30) + k % 3}a" for k in range(60)), i % 5 == 0) for i in range(150)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    own = {x.doc_id: x for x in class_ngrams.score_texts(documents).collect()}
+    monkeypatch.setattr(class_ngrams, "MOST_NUMBERS", 80)
+    shared = class_ngrams.score_texts(documents).collect()
+    assert all(x.base_score == pytest.approx(own[x.doc_id].base_score) and x.n_known == own[x.doc_id].n_known for x in shared)
+    assert sum(x.score for x in shared) > sum(x.base_score for x in shared)
+
+
 def test_neighbours(spark):
     r = np.random.default_rng(2)
     vectors = [(i, r.normal(size=16).tolist()) for i in range(300)] + [(1000 + i, [1.0] * 16) for i in range(40)]
