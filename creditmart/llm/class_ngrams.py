@@ -1,10 +1,10 @@
 """A Brown class bigram model: P(word | previous word) = P(class | previous class) * P(word | class).
 
 Every training word gets its class by exchange clustering over all word pairs.
-Texts are encoded once, in chunks that hold their own vocabulary; numbers and
-counts of words then reach the texts by one join on (chunk, word) rows instead of
-one row per word of running text. Numbers travel and rest compressed. Every task
-gets the classes, one byte per word number, of which there are at most ``MOST_NUMBERS``.
+Texts are encoded once, in chunks that hold their own vocabulary; numbers and counts
+of words then reach the chunks in compressed blocks instead of one row per word of
+running text. Every task gets the classes, one byte per word number, of which there
+are at most ``MOST_NUMBERS``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.characters import text_slices
+from creditmart.llm.characters import text_slices, word_hashes
 from creditmart.llm.tables import removed, written
 from creditmart.llm.words import split_words, word_codes
 
@@ -41,16 +41,28 @@ WORD_SMOOTHING, CLASS_SMOOTHING = 0.1, 4.0
 
 
 def packed(*columns: np.ndarray) -> bytes:
-    """Columns of numbers below 2^32, all of one length."""
-    return zstandard.compress(np.concatenate([c.astype("<u4") for c in columns]).tobytes())
+    """Columns of numbers below 2^32, all of one length. Equal bytes of all numbers lie together, which compresses best."""
+    numbers = np.concatenate([c.astype("<u4") for c in columns])
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpacked(data: pa.Scalar, columns: int = 1) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data.as_py()), "<u4").reshape(columns, -1)
+    planes = np.frombuffer(zstandard.decompress(data.as_py()), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(columns, -1)
+
+
+def packed_words(words: pa.Array) -> bytes:
+    """Words hold no spaces, so a space can stand between them."""
+    return zstandard.compress(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer())
+
+
+def unpacked_words(data: pa.Scalar) -> pa.Array:
+    text = zstandard.decompress(data.as_py()).decode()
+    return pc.split_pattern(pa.array([text] if text else [], pa.string()), " ").flatten()
 
 
 def encode_chunks(documents: DataFrame) -> DataFrame:
-    """Texts as word numbers. One row per chunk: chunk, doc_ids, held_out, lengths, codes (packed), words and n (in training texts)."""
+    """Texts as word numbers. One row per chunk: chunk, doc_ids, held_out, lengths, codes, words and n (in training texts)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,13 +73,68 @@ def encode_chunks(documents: DataFrame) -> DataFrame:
                 training = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), counts)
                 known = np.bincount(codes[training], minlength=len(vocabulary))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                blocks = [pa.array([x], pa.binary()) for x in (packed(codes), packed_words(vocabulary), packed(known))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row").slice(0, 1), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(counts)),
-                     pa.array([packed(codes)], pa.binary()), one(vocabulary), one(pa.array(known, pa.int64()))],
+                    [part.column("row").slice(0, 1), one(part.column("doc_id")), one(part.column("held_out")), one(pa.array(counts)), *blocks],
                     ["chunk", "doc_ids", "held_out", "lengths", "codes", "words", "n"])
 
     return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
-        encode, "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words array<string>, n array<long>")
+        encode, "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words binary, n binary")
+
+
+def number_words(chunks: DataFrame) -> DataFrame:
+    """Numbers and counts of all words, the most frequent ones first.
+
+    Each chunk deals its words into buckets by their hash. A bucket holds the words of
+    about eight chunks, however many there are, and numbers its words by itself. Returns
+    for each bucket one row with its training words (chunk is null; codes are their
+    endings), and one per chunk with what the chunk's codes stand for: numbers, or -1
+    less the ending of words that training lacks.
+    """
+    buckets = 8 + chunks.count() // 8
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, n = unpacked_words(batch.column("words")[row]), unpacked(batch.column("n")[row])[0]
+                bucket = (word_hashes(words) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                used = [order[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array([bucket[x[0]] for x in used], pa.int64()), "chunk": pa.array([batch.column("chunk")[row].as_py()] * len(used), pa.int64()),
+                    "words": pa.array([packed_words(words.take(pa.array(x))) for x in used], pa.binary()),
+                    "found": pa.array([packed(x, n[x]) for x in used], pa.binary())})
+
+    def number(blocks: pa.Table) -> pa.Table:
+        parts = [unpacked_words(x) for x in blocks.column("words")]
+        found = [unpacked(x, 2) for x in blocks.column("found")]
+        own, words = word_codes(pa.concat_arrays(parts))
+        totals = np.zeros(len(words), np.int64)
+        np.add.at(totals, own, np.concatenate([n for _, n in found]).astype(np.int64))
+        order = np.argsort(-totals, kind="stable")
+        numbers, endings = np.empty(len(words), np.int64), word_endings(words)
+        numbers[order] = (np.arange(len(words)) * buckets + blocks.column("bucket")[0].as_py()) % MOST_NUMBERS
+        training = totals > 0
+        rows = [(None, packed(endings[training]), packed(numbers[training]), packed_counts(totals[training]))]
+        numbers = np.where(training, numbers, -1 - endings).astype(np.int32).view(np.uint32)
+        ends = np.cumsum([len(x) for x in parts])
+        for chunk, (codes, _), end in zip(blocks.column("chunk").to_pylist(), found, ends):
+            mine = own[end - len(codes):end]
+            rows.append((chunk, packed(codes), packed(numbers[mine]), packed_counts(totals[mine])))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], ["chunk", "codes", "numbers", "totals"])
+
+    return (chunks.select("chunk", "words", "n").mapInArrow(deal, "bucket long, chunk long, words binary, found binary")
+            .groupBy("bucket").applyInArrow(number, "chunk long, codes binary, numbers binary, totals binary"))
+
+
+def packed_counts(counts: np.ndarray) -> bytes:
+    return packed(counts >> 32, counts & 0xFFFFFFFF)
+
+
+def unpacked_counts(data: pa.Scalar) -> np.ndarray:
+    high, low = unpacked(data, 2)
+    return (high.astype(np.int64) << 32) + low
 
 
 def word_endings(words: pa.Array) -> np.ndarray:
@@ -100,14 +167,14 @@ def best_classes(before: np.ndarray, after: np.ndarray, classes: np.ndarray, pai
     return score.argmax(axis=1)
 
 
-def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFrame, int]:
-    """The neighbours of all ``size`` training words, and how many words share a row.
+def word_neighbours(chunks: DataFrame, tokens: int) -> tuple[DataFrame, int]:
+    """The neighbours of all training words, and the number of buckets they are dealt into.
 
-    Row ``bucket`` has those of the words from ``bucket * span`` on, packed: words
-    (counted from there), others (twice the neighbour's number, and 1 more if it comes
+    Row ``bucket`` has those of every ``buckets``-th word from word ``bucket`` on, packed:
+    words (counted among these), others (twice the neighbour's number, and 1 more if it comes
     after the word) and how often they meet.
     """
-    span = -(-size // (1 + tokens // BUCKET_TOKENS))
+    buckets = 1 + tokens // BUCKET_TOKENS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,14 +184,14 @@ def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFram
                 good = chunk.training[:-1] & (chunk.text[:-1] == chunk.text[1:])
                 pairs, n = np.unique((own[:-1][good] << 32) + own[1:][good], return_counts=True)
                 one, other = pairs >> 32, pairs & 0xFFFFFFFF
-                keys = np.concatenate(((other << 32) + 2 * one, (one << 32) + 2 * other + 1))
-                order = np.argsort(keys)
-                keys, n = keys[order], np.concatenate((n, n))[order]
-                bucket = (keys >> 32) // span
+                keys, n = np.concatenate(((other << 32) + 2 * one, (one << 32) + 2 * other + 1)), np.concatenate((n, n))
+                order = np.lexsort((keys, (keys >> 32) % buckets))
+                keys, n = keys[order], n[order]
+                bucket = (keys >> 32) % buckets
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(keys) else np.zeros(1, np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(bucket[cuts[:-1]], pa.int64()),
-                    "neighbours": pa.array([packed((keys[a:b] >> 32) - bucket[a] * span, keys[a:b] & 0xFFFFFFFF, n[a:b])
+                    "neighbours": pa.array([packed((keys[a:b] >> 32) // buckets, keys[a:b] & 0xFFFFFFFF, n[a:b])
                                             for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def merge(blocks: pa.Table) -> pa.Table:
@@ -139,11 +206,11 @@ def word_neighbours(chunks: DataFrame, size: int, tokens: int) -> tuple[DataFram
 
     schema = "bucket long, neighbours binary"
     return written(chunks.select("held_out", "lengths", "codes", "numbers").mapInArrow(count, schema)
-                   .groupBy("bucket").applyInArrow(merge, schema), "word-neighbours"), span
+                   .groupBy("bucket").applyInArrow(merge, schema), "word-neighbours"), buckets
 
 
 def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
-    """Exchange clustering of all ``size`` training words by their neighbours in all training texts.
+    """Exchange clustering of all training words, with numbers below ``size``, by their neighbours in all training texts.
 
     Spark counts the neighbours once. In each round it adds up how often classes
     meet, and each task then moves its own words. Half of the words move at a time,
@@ -152,22 +219,22 @@ def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
     classes = (np.arange(size) % EXCHANGE_CLASSES).astype(np.uint8)
     if not size:
         return classes
-    neighbours, span = word_neighbours(chunks, size, tokens)
+    neighbours, buckets = word_neighbours(chunks, tokens)
     context = chunks.sparkSession.sparkContext
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield batch.column("bucket")[i].as_py() * span, *unpacked(batch.column("neighbours")[i], 3)
+                yield batch.column("bucket")[i].as_py(), *unpacked(batch.column("neighbours")[i], 3)
 
     for turn in range(EXCHANGE_ROUNDS):
         shared = context.broadcast(classes)
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(EXCHANGE_CLASSES**2)
-            for start, words, others, n in rows_of(batches):
+            for bucket, words, others, n in rows_of(batches):
                 after = others & 1 == 1
-                pair = shared.value[start + words[after]].astype(np.int64) * EXCHANGE_CLASSES + shared.value[others[after] >> 1]
+                pair = shared.value[bucket::buckets][words[after]].astype(np.int64) * EXCHANGE_CLASSES + shared.value[others[after] >> 1]
                 total += np.bincount(pair, n[after], len(total))
             yield pa.RecordBatch.from_pydict({"pair": np.arange(len(total)), "n": total})
 
@@ -177,20 +244,20 @@ def exchange_classes(chunks: DataFrame, size: int, tokens: int) -> np.ndarray:
         pairs = pairs.reshape(EXCHANGE_CLASSES, EXCHANGE_CLASSES)
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for start, words, others, n in rows_of(batches):
-                own = shared.value[start:start + span].copy()
+            for bucket, words, others, n in rows_of(batches):
+                own = shared.value[bucket::buckets].copy()
                 for first in range(0, len(own), MOVED_WORDS):
                     a, b = np.searchsorted(words, [first, first + MOVED_WORDS])
                     part = own[first:first + MOVED_WORDS]
                     place = ((others[a:b] & 1).astype(np.int64) * len(part) + words[a:b] - first) * EXCHANGE_CLASSES + shared.value[others[a:b] >> 1]
                     sides = np.bincount(place, n[a:b], 2 * len(part) * EXCHANGE_CLASSES).reshape(2, len(part), EXCHANGE_CLASSES)
-                    moves = np.flatnonzero(((start + first + np.arange(len(part))) // EXCHANGE_CLASSES % 2 == turn % 2) & sides.any(axis=(0, 2)))
+                    moves = np.flatnonzero(((bucket + buckets * (first + np.arange(len(part)))) // EXCHANGE_CLASSES % 2 == turn % 2) & sides.any(axis=(0, 2)))
                     part[moves] = best_classes(sides[0, moves], sides[1, moves], part[moves], pairs)
-                yield pa.RecordBatch.from_pydict({"start": pa.array([start], pa.int64()), "classes": pa.array([own.tobytes()], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int64()), "classes": pa.array([own.tobytes()], pa.binary())})
 
         classes = classes.copy()
-        for row in neighbours.mapInArrow(move, "start long, classes binary").collect():
-            classes[row["start"]:row["start"] + span] = np.frombuffer(row["classes"], np.uint8)
+        for row in neighbours.mapInArrow(move, "bucket long, classes binary").collect():
+            classes[row["bucket"]::buckets] = np.frombuffer(row["classes"], np.uint8)
         shared.unpersist()
     removed(neighbours)
     return classes
@@ -242,41 +309,47 @@ def score_texts(documents: DataFrame) -> DataFrame:
     scored. Other columns are ignored.
     """
     chunks = written(encode_chunks(documents), "chunks")
-    spread = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "n")).alias("code", "w"))
-              .select("chunk", "code", F.col("w.words").alias("word"), F.col("w.n").alias("n")))
-    counts = written(spread.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")).select(
-        "word", "total", F.spark_partition_id().alias("part"), (F.monotonically_increasing_id() % 2**33).alias("place")), "word-counts")
-    parts = {r["part"]: r["n"] for r in counts.groupBy("part").agg(F.count("*").alias("n")).collect()}
-    firsts = np.cumsum([0, *(parts.get(i, 0) for i in range(max(parts, default=0)))]).tolist()
-    counts = counts.select("word", "total", ((F.get(F.lit(firsts), F.col("part")) + F.col("place")) % MOST_NUMBERS).cast("long").alias("number"))
     texts = chunks.select(F.explode("held_out").alias("held_out")).where("not held_out").count()
-    n_words, n_different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    tokens, different = n_words + texts, n_different + (texts > 0)
+    meanings = written(number_words(chunks), "word-numbers")
+    vocabulary = meanings.where("chunk is null")
 
-    totals = spread.select("chunk", "code", "word").join(counts, "word").select(F.col("chunk").alias("of"), "code", "total", "number")
+    def vocabulary_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for numbers, totals in zip(batch.column("numbers"), batch.column("totals")):
+                numbers, totals = unpacked(numbers)[0], unpacked_counts(totals)
+                yield pa.RecordBatch.from_pydict({"n": [totals.sum()], "words": [len(totals)], "size": [int(numbers.max(initial=0)) + 1]},
+                                                 pa.schema([(k, pa.int64()) for k in ("n", "words", "size")]))
+
+    n_words, n_different, size = vocabulary.select("numbers", "totals").mapInArrow(vocabulary_sizes, "n long, words long, size long").agg(
+        *[F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.sum("words"), F.max("size"))]).first()
+    tokens, different = n_words + texts, n_different + (texts > 0)
 
-    def number_words(left, right):
-        words = left.column("words")[0].values
-        numbers, known, code = -1 - word_endings(words), np.zeros(len(words), np.int64), right.column("code").to_numpy()
-        numbers[code], known[code] = right.column("number").to_numpy(), right.column("total").to_numpy()
+    def join_meanings(left: pa.Table, right: pa.Table) -> pa.Table:
+        codes = [unpacked(x)[0] for x in right.column("codes")]
+        numbers, totals = np.zeros(sum(map(len, codes)), np.uint32), np.zeros(sum(map(len, codes)), np.int64)
+        for place, number, total in zip(codes, right.column("numbers"), right.column("totals")):
+            numbers[place], totals[place] = unpacked(number)[0], unpacked_counts(total)
         return (left.select(["doc_ids", "held_out", "lengths", "codes"])
-                .append_column("numbers", pa.array([packed(numbers.astype("<i4").view("<u4"))], pa.binary()))
-                .append_column("totals", pa.array([packed(known >> 32, known & 0xFFFFFFFF)], pa.binary())))
+                .append_column("numbers", pa.array([packed(numbers)], pa.binary()))
+                .append_column("totals", pa.array([packed_counts(totals)], pa.binary())))
 
-    numbered = written(chunks.drop("n").groupBy("chunk").cogroup(totals.groupBy("of")).applyInArrow(
-        number_words, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers binary, totals binary"), "numbered-chunks")
+    numbered = written(chunks.select("chunk", "doc_ids", "held_out", "lengths", "codes").groupBy("chunk").cogroup(
+        meanings.where("chunk is not null").withColumnRenamed("chunk", "of").groupBy("of")).applyInArrow(
+        join_meanings, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers binary, totals binary"), "numbered-chunks")
     removed(chunks)
     chunks = numbered
-    classes = documents.sparkSession.sparkContext.broadcast(exchange_classes(chunks, min(n_different, MOST_NUMBERS), n_words))
+    classes = documents.sparkSession.sparkContext.broadcast(exchange_classes(chunks, size if n_words else 0, n_words))
 
     def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pd.DataFrame({"ending": word_endings(batch.column("word")), "class": classes.value[batch.column("number").to_numpy()].astype(np.int64),
-                                  "n": batch.column("total").to_numpy(), "words": 1})
-            yield pa.RecordBatch.from_pandas(found.groupby(["ending", "class"], as_index=False).sum(), preserve_index=False)
+            for endings, numbers, totals in zip(*(batch.column(k) for k in ("codes", "numbers", "totals"))):
+                found = pd.DataFrame({"ending": unpacked(endings)[0].astype(np.int64), "class": classes.value[unpacked(numbers)[0]].astype(np.int64),
+                                      "n": unpacked_counts(totals), "words": 1})
+                yield pa.RecordBatch.from_pandas(found.groupby(["ending", "class"], as_index=False).sum(), preserve_index=False)
 
-    sizes = (counts.mapInArrow(class_sizes, "ending long, class long, n long, words long").groupBy("ending", "class")
+    sizes = (vocabulary.select("codes", "numbers", "totals").mapInArrow(class_sizes, "ending long, class long, n long, words long").groupBy("ending", "class")
              .agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas())
+    removed(meanings)
     endings = np.zeros((ENDINGS * len(MARKS), EXCHANGE_CLASSES))
     endings[sizes["ending"].to_numpy(np.int64), sizes["class"].to_numpy(np.int64)] = sizes["words"]
     by_ending = np.where(endings.any(axis=1), endings.argmax(axis=1), endings.sum(axis=0).argmax())
@@ -309,8 +382,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk = ChunkText(batch, row)
-                high, low = unpacked(batch.column("totals")[row], 2)
-                known = (high.astype(np.int64) << 32) + low
+                known = unpacked_counts(batch.column("totals")[row])
                 own = model.classes_of(chunk.numbers)
                 steps, text = model.steps(chunk, own)
                 amount = len(chunk.lengths)
