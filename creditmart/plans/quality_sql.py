@@ -68,3 +68,26 @@ FEATURE_MISSINGNESS_REPORT_SQL = " UNION ALL ".join(
     + [_column_quality("attributes", c, True) for c in _ATTRIBUTE_TEXT]
     + [_column_quality("attributes", "snapshot_date", False)]
 )
+
+LOAN_HISTORY_BREAKS_SQL = """
+WITH latest AS (
+    SELECT DISTINCT loan_id, snapshot_date, due_amt, paid_amt, overdue_amt, balance
+    FROM loan_ledger WHERE day(snapshot_date) = 1
+    QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY loan_id, snapshot_date)
+),
+months AS (
+    SELECT loan_id, CAST(UNNEST(generate_series(MIN(snapshot_date), MAX(snapshot_date), INTERVAL 1 MONTH)) AS DATE) AS snapshot_date
+    FROM latest GROUP BY loan_id
+),
+pairs AS (
+    SELECT l.*, GREATEST(p.overdue_amt + l.due_amt - l.paid_amt, CASE WHEN p.overdue_amt + l.due_amt - l.paid_amt IS NOT NULL THEN 0 END) AS next_overdue,
+           GREATEST(p.balance - l.paid_amt, CASE WHEN p.balance - l.paid_amt IS NOT NULL THEN 0 END) AS next_balance
+    FROM latest l JOIN latest p ON p.loan_id = l.loan_id AND p.snapshot_date = l.snapshot_date - INTERVAL 1 MONTH
+)
+SELECT loan_id, snapshot_date, 'missing_month' AS rule, CAST(NULL AS DOUBLE) AS expected, CAST(NULL AS DOUBLE) AS found
+FROM months ANTI JOIN latest USING (loan_id, snapshot_date)
+UNION ALL
+SELECT loan_id, snapshot_date, 'overdue', ROUND(next_overdue, 2), overdue_amt FROM pairs WHERE ABS(overdue_amt - next_overdue) > 0.005
+UNION ALL
+SELECT loan_id, snapshot_date, 'balance', ROUND(next_balance, 2), balance FROM pairs WHERE ABS(balance - next_balance) > 0.005
+"""
