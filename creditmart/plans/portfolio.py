@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditmart.functions import delinquency as d
 from creditmart.operators import features as fx
 from creditmart.operators import loans
+from creditmart.operators.groups import linked_groups
 from creditmart.operators.versions import latest_per_key, latest_version
 from creditmart.plans.labels import BACKFILL_END, BACKFILL_START
 from creditmart.plans.modeling import label_rows
@@ -25,6 +26,7 @@ from creditmart.sources import stores as st
 from creditmart.sources.tables import read_attributes, read_financials, read_ledger, read_source
 
 DEFAULT_DPD = 30
+WELL_FORMED_SSN = r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 #: What the silver rules and the choice of the latest version read.
 STATE_COLUMNS = ("loan_id", "snapshot_date", "loaded_at", "installment_num", "due_amt", "overdue_amt")
 
@@ -225,6 +227,31 @@ def exposure_by_occupation(spark: SparkSession, source_dir: str, snapshot_date="
     return exposure_by(month, latest, "Occupation").select("Occupation", "customers", "loans", "total_balance")
 
 
+def persons(customers: DataFrame, attributes: DataFrame) -> DataFrame:
+    """(Customer_ID, person) for all ``customers``; numbers of one person share ``person``.
+
+    Numbers belong together when they differ only in spaces at their ends, or when
+    ``attributes`` has them with the same well-formed social security number.
+    """
+    number = F.trim("Customer_ID")
+    holders = attributes.where(F.col("SSN").rlike(WELL_FORMED_SSN) & F.col("Customer_ID").isNotNull()).select("SSN", number.alias("a")).distinct()
+    links = holders.join(holders.groupBy("SSN").agg(F.min("a").alias("b")), "SSN").select("a", "b")
+    return (customers.where("Customer_ID is not null").select("Customer_ID", number.alias("member")).distinct()
+            .join(linked_groups(links), "member", "left").select("Customer_ID", F.coalesce("first", "member").alias("person")))
+
+
+def exposure_by_person(spark: SparkSession, source_dir: str, snapshot_date="2024-12-01") -> DataFrame:
+    """Outstanding balance of one month by person, with all customer numbers under which the person is known."""
+    month = loans.at_snapshot(current_silver(read_ledger(spark, source_dir), "Customer_ID", "balance"), snapshot_date)
+    attributes = read_attributes(spark, source_dir)
+    known = persons(attributes.select("Customer_ID").union(month.select("Customer_ID")), attributes)
+    owed = month.join(known, "Customer_ID").groupBy("person").agg(F.countDistinct("loan_id").alias("loans"), F.sum("balance").alias("total_balance"))
+    numbers = known.groupBy("person").agg(F.array_sort(F.collect_set("Customer_ID")).alias("customer_ids"))
+    return numbers.join(owed, "person", "left").select(
+        F.col("customer_ids")[0].alias("person_id"), "customer_ids",
+        F.coalesce("loans", F.lit(0)).cast("long").alias("loans"), F.coalesce("total_balance", F.lit(0.0)).alias("total_balance"))
+
+
 def default_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Default rate of labelled loans by the borrower's latest credit mix."""
     latest = latest_per_key(fx.silver_financials(read_financials(spark, source_dir)), "Customer_ID", "snapshot_date")

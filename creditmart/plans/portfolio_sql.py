@@ -53,6 +53,31 @@ SELECT a.Occupation, CAST(COUNT(DISTINCT l.Customer_ID) AS BIGINT) AS customers,
 FROM l LEFT JOIN a ON a.Customer_ID = l.Customer_ID GROUP BY a.Occupation
 """
 
+EXPOSURE_BY_PERSON_SQL = f"""
+WITH RECURSIVE l AS (
+    SELECT * FROM ({CURRENT_SILVER}) s WHERE snapshot_date = DATE '2024-12-01' AND Customer_ID IS NOT NULL
+),
+known AS (SELECT Customer_ID FROM attributes WHERE Customer_ID IS NOT NULL UNION SELECT Customer_ID FROM l),
+held AS (
+    SELECT DISTINCT SSN, TRIM(Customer_ID, ' ') AS number FROM attributes
+    WHERE Customer_ID IS NOT NULL AND regexp_full_match(SSN, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}')
+),
+links AS (SELECT DISTINCT x.number AS a, y.number AS b FROM held x JOIN held y USING (SSN)),
+reached AS (
+    SELECT DISTINCT TRIM(Customer_ID, ' ') AS a, TRIM(Customer_ID, ' ') AS b FROM known
+    UNION SELECT reached.a, links.b FROM reached JOIN links ON links.a = reached.b
+),
+person AS (SELECT a, MIN(b) AS person FROM reached GROUP BY a),
+numbers AS (SELECT Customer_ID, person FROM known JOIN person ON a = TRIM(Customer_ID, ' ')),
+owed AS (
+    SELECT person, COUNT(DISTINCT loan_id) AS loans, SUM(CAST(balance AS DOUBLE)) AS total_balance
+    FROM l JOIN numbers USING (Customer_ID) GROUP BY person
+)
+SELECT MIN(Customer_ID) AS person_id, LIST(Customer_ID ORDER BY Customer_ID) AS customer_ids,
+       CAST(COALESCE(ANY_VALUE(loans), 0) AS BIGINT) AS loans, COALESCE(ANY_VALUE(total_balance), 0) AS total_balance
+FROM numbers LEFT JOIN owed USING (person) GROUP BY person
+"""
+
 DEFAULT_RATE_BY_SEGMENT_SQL = f"""
 WITH f AS (SELECT DISTINCT * FROM ({SILVER_FINANCIALS_SQL}) x
            QUALIFY snapshot_date = MAX(snapshot_date) OVER (PARTITION BY Customer_ID)),

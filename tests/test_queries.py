@@ -49,6 +49,7 @@ CHECKED = [
     (portfolio.delinquency_roll_rates, portfolio_sql.DELINQUENCY_ROLL_RATES_SQL),
     (portfolio.customer_risk_profile, portfolio_sql.CUSTOMER_RISK_PROFILE_SQL),
     (portfolio.exposure_by_occupation, portfolio_sql.EXPOSURE_BY_OCCUPATION_SQL),
+    (portfolio.exposure_by_person, portfolio_sql.EXPOSURE_BY_PERSON_SQL),
     (portfolio.default_rate_by_segment, portfolio_sql.DEFAULT_RATE_BY_SEGMENT_SQL),
     (portfolio.bad_rate_by_mob, portfolio_sql.BAD_RATE_BY_MOB_SQL),
     (portfolio.final_outcome_bad_rate, portfolio_sql.FINAL_OUTCOME_BAD_RATE_SQL),
@@ -63,6 +64,7 @@ CHECKED = [
     (quality.ledger_validation, quality_sql.LEDGER_VALIDATION_SQL),
     (quality.duplicate_rows_report, quality_sql.DUPLICATE_ROWS_REPORT_SQL),
     (quality.late_arrival_report, quality_sql.LATE_ARRIVAL_REPORT_SQL),
+    (quality.loan_history_breaks, quality_sql.LOAN_HISTORY_BREAKS_SQL),
     (quality.shared_ssn_customers, quality_sql.SHARED_SSN_CUSTOMERS_SQL),
     (quality.feature_missingness_report, quality_sql.FEATURE_MISSINGNESS_REPORT_SQL),
     (streams.stream_ledger_landing, streams_sql.STREAM_LEDGER_LANDING_SQL),
@@ -82,7 +84,7 @@ def test_job_matches_statement(spark, sf001, job, sql):
 ODD = [c for c in CHECKED if c[0].__name__ in {
     "gold_labels", "backfill_labels", "ledger_latest_version", "silver_financials", "silver_attributes",
     "gold_features", "customer_risk_profile", "exposure_by_occupation", "ledger_validation", "duplicate_rows_report",
-    "stream_default_alerts", "training_set", "application_training_set", "replay_monthly_loads", "feature_histograms", "feature_drift_psi",
+    "loan_history_breaks", "exposure_by_person", "stream_default_alerts", "training_set", "application_training_set", "replay_monthly_loads", "feature_histograms", "feature_drift_psi",
 }]
 
 
