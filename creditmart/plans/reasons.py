@@ -30,7 +30,7 @@ def reason_codes(model: BoostedModel, clicks: DataFrame, most: int = 4) -> DataF
 
     variants = clicks.withColumn("row", F.monotonically_increasing_id()).select(
         "row", *CLICKSTREAM_KEY, F.inline(F.array(*[variant(i) for i in range(len(features) + 1)])))
-    # the checkpoint fixes the row numbers, and keeps the optimizer away from the expression of all trees
+    # the checkpoint fixes the row numbers
     scored = predict_probability(model, variants, "chance").select("row", *CLICKSTREAM_KEY, "changed", "chance").checkpoint()
     by_row = scored.groupBy("row", *CLICKSTREAM_KEY).agg(
         F.max(F.when(F.col("changed") == 0, F.col("chance"))).alias("model_predictions"),
